@@ -1,0 +1,18 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_bounded(small: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``small`` for broadcast only after checking that it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows.  Above the bound the side
+    is left unmarked, and Spark chooses a shuffle join, with adaptive
+    execution splitting skewed partitions.
+    """
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(small)
+    return small
