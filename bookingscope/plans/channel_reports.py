@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bookingscope.operators import approx
 from bookingscope.operators import channels as ch
-from bookingscope.plans.common import booking_rows
+from bookingscope.plans.common import ENRICHED_SQL, EVENTS_SQL, booking_rows
 from bookingscope.session import use_utc
 from bookingscope.sources.event_log import parse_documents, retained_documents
 from bookingscope.sources.spend import DEFAULT_AS_OF, spend_snapshot
@@ -107,3 +107,91 @@ def approx_cost_per_booking(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS
     """Cost per booking with exact spend and approximate distinct bookings."""
     return approx.approx_cost_per_booking(booking_rows(spark, base_dir, as_of))
 
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------
+
+EVENT_TYPE_COUNTS_SQL = f"""WITH {EVENTS_SQL}
+SELECT event_type, CAST(count(*) AS BIGINT) AS n FROM events
+WHERE event_type IS NOT NULL GROUP BY event_type"""
+
+TRACKED_EVENT_TYPE_COUNTS_SQL = f"""WITH {EVENTS_SQL}
+SELECT e.event_type, m.channel, CAST(count(*) AS BIGINT) AS n
+FROM events e JOIN channel_map m ON e.event_type = m.event_type_uri
+GROUP BY e.event_type, m.channel"""
+
+DISTINCT_CHANNELS_SQL = f"""WITH {ENRICHED_SQL}
+SELECT DISTINCT channel FROM booking_rows WHERE channel IS NOT NULL"""
+
+BOOKING_TREND_SQL = f"""WITH {ENRICHED_SQL}
+SELECT booking_date, channel, CAST(count(DISTINCT booking_id) AS BIGINT) AS bookings
+FROM booking_rows WHERE booking_date IS NOT NULL AND channel IS NOT NULL
+GROUP BY booking_date, channel"""
+
+DAILY_BOOKINGS_SQL = BOOKING_TREND_SQL
+
+DAILY_TOTALS_SQL = f"""WITH {ENRICHED_SQL},
+trend AS (
+  SELECT booking_date, channel, count(DISTINCT booking_id) AS bookings
+  FROM booking_rows WHERE booking_date IS NOT NULL AND channel IS NOT NULL GROUP BY ALL
+)
+SELECT booking_date, CAST(sum(bookings) AS BIGINT) AS bookings FROM trend GROUP BY booking_date"""
+
+CUMULATIVE_BOOKINGS_SQL = f"""WITH {ENRICHED_SQL},
+trend AS (
+  SELECT booking_date, channel, count(DISTINCT booking_id) AS bookings
+  FROM booking_rows WHERE booking_date IS NOT NULL AND channel IS NOT NULL GROUP BY ALL
+),
+totals AS (SELECT booking_date, sum(bookings) AS bookings FROM trend GROUP BY booking_date)
+SELECT booking_date,
+  CAST(sum(bookings) OVER (ORDER BY booking_date ROWS UNBOUNDED PRECEDING) AS BIGINT) AS cumulative_bookings
+FROM totals"""
+
+CHANNEL_DAILY_SERIES_SQL = f"""WITH {ENRICHED_SQL}
+SELECT booking_date, CAST(count(DISTINCT booking_id) AS BIGINT) AS bookings
+FROM booking_rows WHERE booking_date IS NOT NULL AND channel = 'facebook_paid_ads'
+GROUP BY booking_date"""
+
+_CPB_SQL = f"""{ENRICHED_SQL},
+cpb AS (
+  SELECT channel, CAST(coalesce(sum(spend), 0) AS DECIMAL(28,2)) AS total_spend,
+    CAST(count(DISTINCT booking_id) AS BIGINT) AS total_bookings
+  FROM booking_rows WHERE channel IS NOT NULL GROUP BY channel
+)"""
+
+COST_PER_BOOKING_SQL = f"""WITH {_CPB_SQL}
+SELECT channel, total_spend, total_bookings,
+  CAST(total_spend AS DOUBLE) / nullif(total_bookings, 0) AS cpb
+FROM cpb"""
+
+_CPB_ONCE_SQL = f"""{ENRICHED_SQL},
+bookings AS (
+  SELECT channel, CAST(count(DISTINCT booking_id) AS BIGINT) AS total_bookings
+  FROM booking_rows WHERE channel IS NOT NULL GROUP BY channel
+),
+spent AS (SELECT spend_channel AS channel, sum(spend) AS spent FROM snapshot GROUP BY 1),
+cpb AS (
+  SELECT b.channel, CAST(coalesce(s.spent, 0) AS DECIMAL(28,2)) AS total_spend, b.total_bookings
+  FROM bookings b LEFT JOIN spent s ON s.channel = b.channel
+)"""
+
+COST_PER_BOOKING_SPEND_ONCE_SQL = f"""WITH {_CPB_ONCE_SQL}
+SELECT channel, total_spend, total_bookings,
+  CAST(total_spend AS DOUBLE) / nullif(total_bookings, 0) AS cpb
+FROM cpb"""
+
+_KPIS = """
+SELECT CAST(coalesce(sum(total_bookings), 0) AS BIGINT) AS total_bookings,
+  CAST(coalesce(sum(total_spend), 0) AS DECIMAL(38,2)) AS total_spend,
+  CAST(coalesce(sum(total_spend), 0) AS DOUBLE) / nullif(coalesce(sum(total_bookings), 0), 0) AS average_cpb
+FROM cpb"""
+
+OVERALL_KPIS_SQL = f"WITH {_CPB_SQL}{_KPIS}"
+
+OVERALL_KPIS_SPEND_ONCE_SQL = f"WITH {_CPB_ONCE_SQL}{_KPIS}"
+
+CHANNEL_LEADERBOARD_SQL = f"""WITH {_CPB_SQL}
+SELECT CAST(row_number() OVER (ORDER BY total_bookings DESC, channel) AS INTEGER) AS position,
+  channel, total_bookings, total_spend,
+  CAST(total_spend AS DOUBLE) / nullif(total_bookings, 0) AS cpb
+FROM cpb"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bookingscope.operators import approx
 from bookingscope.operators import hosts as hs
-from bookingscope.plans.common import booking_rows
+from bookingscope.plans.common import HOSTS_SQL, booking_rows
 from bookingscope.sources.spend import DEFAULT_AS_OF
 
 
@@ -76,3 +76,35 @@ def approx_host_weekly_meetings(spark: SparkSession, base_dir: str, as_of=DEFAUL
     return approx.approx_host_weekly_meetings(
         hs.host_view(booking_rows(spark, base_dir, as_of, channel=False, spend=False))
     )
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------
+
+HOST_WEEKLY_MEETINGS_SQL = f"WITH {HOSTS_SQL}\nSELECT * FROM weekly_labelled"
+
+DISTINCT_HOSTS_SQL = f"WITH {HOSTS_SQL}\nSELECT DISTINCT user_name FROM weekly"
+
+HOST_AVG_MEETINGS_SQL = f"""WITH {HOSTS_SQL}
+SELECT user_name, avg(meetings) AS avg_meetings_per_week FROM weekly GROUP BY user_name"""
+
+HOST_KPIS_SQL = f"""WITH {HOSTS_SQL}
+SELECT user_name, CAST(sum(meetings) AS BIGINT) AS total_meetings,
+  max(meetings) AS max_meetings, min(meetings) AS min_meetings
+FROM weekly GROUP BY user_name"""
+
+HOST_FILTERED_KPIS_SQL = f"""WITH {HOSTS_SQL}
+SELECT user_name, avg(meetings) AS avg_meetings_per_week,
+  CAST(sum(meetings) AS BIGINT) AS total_meetings,
+  max(meetings) AS max_meetings, min(meetings) AS min_meetings
+FROM weekly GROUP BY user_name"""
+
+HOST_ROW_COUNTS_SQL = f"""WITH {HOSTS_SQL}
+SELECT user_name, CAST(count(*) AS BIGINT) AS n FROM host_rows GROUP BY user_name"""
+
+HOST_WEEKLY_SERIES_SQL = f"""WITH {HOSTS_SQL},
+busiest AS (
+  SELECT user_name FROM weekly GROUP BY user_name
+  ORDER BY sum(meetings) DESC, user_name LIMIT 1
+)
+SELECT week_start, week_label, meetings FROM weekly_labelled
+WHERE user_name = (SELECT user_name FROM busiest)"""

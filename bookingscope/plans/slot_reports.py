@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bookingscope.operators import timeslots as ts
-from bookingscope.plans.common import booking_rows
+from bookingscope.plans.common import (
+    ENRICHED_SQL,
+    WEEKDAYS_SQL,
+    booking_rows,
+    sql_heatmap,
+    sql_histogram,
+    sql_weekday_share,
+)
 from bookingscope.sources.spend import DEFAULT_AS_OF
 
 
@@ -27,3 +34,17 @@ def weekday_counts(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> D
 def weekday_share(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each weekday's share of rows, with its label."""
     return ts.weekday_share(weekday_counts(spark, base_dir, as_of))
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------
+
+WEEKDAY_HOUR_HEATMAP_SQL = f"WITH {ENRICHED_SQL}" + sql_heatmap("booking_rows")
+
+HOUR_HISTOGRAM_SQL = f"WITH {ENRICHED_SQL}" + sql_histogram("booking_rows")
+
+WEEKDAY_SHARE_SQL = f"WITH {ENRICHED_SQL}" + sql_weekday_share("booking_rows")
+
+WEEKDAY_COUNTS_SQL = f"""WITH {ENRICHED_SQL},{WEEKDAYS_SQL}
+SELECT w.weekday, w.day_of_week, CAST(count(r.start_ts) AS BIGINT) AS n
+FROM weekdays w LEFT JOIN booking_rows r ON r.weekday = w.weekday
+GROUP BY w.weekday, w.day_of_week"""

@@ -23,6 +23,8 @@ def shared_dir(spark: SparkSession) -> str:
     The folder must be visible to every executor, so it is never guessed.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
+    if not value:
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
