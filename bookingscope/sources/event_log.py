@@ -56,17 +56,24 @@ def parse_documents(docs: DataFrame) -> DataFrame:
 
     ``start_time`` stays raw text; ``host_names`` lists the non-null
     ``user_name`` of each membership, in document order.
+
+    The parsed struct is produced by ``inline`` over a one-element array.
+    A generator is not inlined into its consumers, so each document is
+    parsed once; a plain projection would let the optimizer copy
+    ``from_json`` into every field reference and into inferred filters.
     """
-    doc = F.from_json(F.col("document"), EVENT_DOCUMENT_SCHEMA)
-    event = doc["payload"]["scheduled_event"]
-    return docs.select(
+    parsed = docs.select(
+        "object_key", F.inline(F.array(F.from_json(F.col("document"), EVENT_DOCUMENT_SCHEMA)))
+    )
+    event = F.col("payload.scheduled_event")
+    return parsed.select(
         "object_key",
-        doc["created_at"].alias("created_at"),
-        doc["created_by"].alias("created_by"),
-        doc["event"].alias("event"),
+        "created_at",
+        "created_by",
+        "event",
         event["event_type"].alias("event_type"),
         event["uri"].alias("booking_id"),
-        doc["payload"]["uri"].alias("meeting_id"),
+        F.col("payload.uri").alias("meeting_id"),
         event["start_time"].alias("start_time"),
         names_of_members(event["event_memberships"]).alias("host_names"),
     )
