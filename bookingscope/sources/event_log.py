@@ -128,10 +128,9 @@ def read_event_files(spark: SparkSession, root: str) -> DataFrame:
     handling.  The result has the columns of a stored log table.
     """
     texts = (
-        spark.read.option("wholetext", "true")
-        .option("pathGlobFilter", "*" + EVENT_SUFFIX)
+        spark.read.option("pathGlobFilter", "*" + EVENT_SUFFIX)
         .option("recursiveFileLookup", "true")
-        .text(root)
+        .text(root, wholetext=True)
     )
     return texts.select(
         _relative_key(F.col("_metadata.file_path"), root).alias("object_key"),
