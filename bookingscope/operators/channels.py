@@ -33,9 +33,7 @@ def tracked_event_type_counts(counts: DataFrame, channel_map: DataFrame) -> Data
 
     A tracked type that never occurs has no row.
     """
-    lookup = F.broadcast(
-        channel_map.select(F.col("event_type_uri").alias("event_type"), "channel")
-    )
+    lookup = channel_map.select(F.col("event_type_uri").alias("event_type"), "channel")
     return counts.join(lookup, "event_type", "inner").select("event_type", "channel", "n")
 
 

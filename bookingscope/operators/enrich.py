@@ -1,9 +1,13 @@
 """Channel attribution and the spend join.
 
 The event log is the large side; the channel map (a handful of event
-types) and one spend snapshot (channels times days) are small and
-size-checked before they are broadcast.  Events are therefore never
-shuffled here: the map scan, JSON parse, lookup and join run in one stage.
+types) and one spend snapshot (channels times days) are small.  Neither
+join carries a broadcast hint: Spark broadcasts a side only when its
+estimated size is under ``spark.sql.autoBroadcastJoinThreshold``, and
+adaptive execution re-checks the measured size at run time, falling back
+to a shuffle join with skew splitting when a side is larger.  With the
+lookups broadcast, events are never shuffled here: the scan, JSON parse,
+lookup and join run in one stage.
 """
 
 from __future__ import annotations
@@ -14,15 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookingscope.functions.timefmt import parse_iso_timestamp
-from bookingscope.operators.joins import broadcast_if_bounded
 from bookingscope.sources.event_log import parse_documents, retained_documents
 from bookingscope.sources.spend import DEFAULT_AS_OF, spend_snapshot
 
-# Upper bounds for broadcasting the lookup sides.  The channel map lists
-# event types; a snapshot holds one record per channel and day.
-CHANNEL_MAP_MAX_ROWS = 100_000
-SPEND_SNAPSHOT_MAX_ROWS = 2_000_000
-
 ENRICHED_COLUMNS = [
     "object_key",
     "created_day",
@@ -62,7 +60,6 @@ def attribute_channel(events: DataFrame, channel_map: DataFrame) -> DataFrame:
     lookup = channel_map.select(
         F.col("event_type_uri").alias("_mapped_type"), F.col("channel")
     )
-    lookup = broadcast_if_bounded(lookup, CHANNEL_MAP_MAX_ROWS)
     return events.join(lookup, events["event_type"] == lookup["_mapped_type"], "left").drop(
         "_mapped_type"
     )
@@ -75,7 +72,6 @@ def join_spend(events: DataFrame, spend: DataFrame) -> DataFrame:
     matching record gives a row, so repeated records multiply event rows, as
     a plain merge of the two tables does.
     """
-    spend = broadcast_if_bounded(spend, SPEND_SNAPSHOT_MAX_ROWS)
     cond = events["channel"].eqNullSafe(spend["spend_channel"]) & events["created_day"].eqNullSafe(
         spend["spend_date"]
     )

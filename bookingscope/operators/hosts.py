@@ -94,7 +94,7 @@ def host_weekly_series(weekly: DataFrame, user_name: str | DataFrame) -> DataFra
     ``user_name`` is a name, or a one-column DataFrame of names to keep.
     """
     if isinstance(user_name, DataFrame):
-        weekly = weekly.join(F.broadcast(user_name.select("user_name")), "user_name", "left_semi")
+        weekly = weekly.join(user_name.select("user_name"), "user_name", "left_semi")
     else:
         weekly = weekly.where(F.col("user_name") == F.lit(user_name))
     return weekly.select("week_start", "week_label", "meetings")

@@ -71,39 +71,38 @@ def hour_histogram(view: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     bin ``min(bins-1, floor((h-lo)*bins/(hi-lo)))``, so the last bin is
     closed.  When every row has the same hour the bins span ``lo`` +/- 0.5
     and all rows fall in the middle bin.  No rows give no output.
+
+    The rows are first counted per hour; those at most 24 counts are
+    gathered into one summary row, from which every bin is computed, so the
+    input is read once.
     """
     per_hour = (
         view.where(F.col("hour").isNotNull()).groupBy("hour").agg(F.count(F.lit(1)).alias("n"))
     )
-    everything = Window.partitionBy()
-    ranged = per_hour.select(
-        "hour",
-        "n",
-        F.min("hour").over(everything).alias("lo"),
-        F.max("hour").over(everything).alias("hi"),
-    )
-    bin_of_hour = F.when(
-        F.col("hi") > F.col("lo"),
-        F.least(
-            F.lit(bins - 1),
-            F.floor((F.col("hour") - F.col("lo")) * bins / (F.col("hi") - F.col("lo"))),
-        ),
-    ).otherwise(F.lit(bins // 2))
-    counts = ranged.groupBy(bin_of_hour.cast("int").alias("bin")).agg(F.sum("n").alias("n"))
-    limits = ranged.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).where(
-        F.col("lo").isNotNull()
-    )
-    grid = limits.select(
-        F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"), "lo", "hi"
+    summary = per_hour.agg(
+        F.min("hour").alias("lo"),
+        F.max("hour").alias("hi"),
+        F.collect_list(F.struct("hour", "n")).alias("counts"),
+    ).where(F.col("lo").isNotNull())
+    lo, hi = F.col("lo"), F.col("hi")
+
+    def bin_of(h):
+        spread = F.least(F.lit(bins - 1), F.floor((h - lo) * bins / (hi - lo)))
+        return F.when(hi > lo, spread).otherwise(F.lit(bins // 2))
+
+    grid = summary.select(F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"), "lo", "hi", "counts")
+    in_bin = F.aggregate(
+        "counts",
+        F.lit(0).cast("long"),
+        lambda acc, c: acc + F.when(bin_of(c["hour"]) == F.col("bin"), c["n"]).otherwise(F.lit(0)),
     )
-    same = F.col("hi") == F.col("lo")
-    start = F.when(same, F.col("lo") - 0.5).otherwise(F.col("lo").cast("double"))
-    width = F.when(same, F.lit(1.0)).otherwise((F.col("hi") - F.col("lo")).cast("double"))
-    return grid.join(counts, "bin", "left").select(
+    start = F.when(hi == lo, lo - 0.5).otherwise(lo.cast("double"))
+    width = F.when(hi == lo, F.lit(1.0)).otherwise((hi - lo).cast("double"))
+    return grid.select(
         F.col("bin").cast("int").alias("bin"),
         (start + F.col("bin") * width / bins).alias("lower"),
         (start + (F.col("bin") + 1) * width / bins).alias("upper"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+        in_bin.cast("long").alias("n"),
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from bookingscope.operators import approx
@@ -65,8 +66,14 @@ def host_weekly_series(
     user_name: str | None = None,
     as_of=DEFAULT_AS_OF,
 ) -> DataFrame:
-    """One host's weekly series; without a name, the host with the most meetings."""
+    """One host's weekly series; without a name, the host with the most meetings.
+
+    Choosing the host reads the weekly table a second time, so that small
+    aggregate is persisted rather than recomputed from the log.
+    """
     weekly = _weekly(spark, base_dir, as_of)
+    if user_name is None:
+        weekly = weekly.persist(StorageLevel.MEMORY_AND_DISK)
     chosen = hs.busiest_host(weekly) if user_name is None else user_name
     return hs.host_weekly_series(weekly, chosen)
 

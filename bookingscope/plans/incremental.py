@@ -38,7 +38,7 @@ def read_enriched_table(spark: SparkSession, table_dir: str) -> DataFrame:
     if ledger is None:
         return spark.createDataFrame([], enrich_schema())
     parts = spark.read.parquet(table_dir)
-    done = F.broadcast(ledger.select("run").distinct())
+    done = ledger.select("run").distinct()
     return parts.join(done, "run", "left_semi").select(*ENRICHED_COLUMNS)
 
 
