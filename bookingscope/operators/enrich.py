@@ -34,9 +34,9 @@ ENRICHED_COLUMNS = [
 ]
 
 
-def prepare_events(landed: DataFrame) -> DataFrame:
+def prepare_events(landed: DataFrame, keep_document: bool = False) -> DataFrame:
     """Parsed retained documents with ``created_day``, the UTC date of ``created_at``."""
-    events = parse_documents(retained_documents(landed))
+    events = parse_documents(retained_documents(landed), keep_document=keep_document)
     return events.withColumn("created_day", F.to_date(parse_iso_timestamp(F.col("created_at"))))
 
 

@@ -25,6 +25,7 @@ def event_rows(
     as_of: str | dt.datetime = DEFAULT_AS_OF,
     channel: bool = True,
     spend: bool = True,
+    keep_document: bool = False,
 ) -> DataFrame:
     """Enriched event rows from the tables under ``base_dir``.
 
@@ -33,7 +34,7 @@ def event_rows(
     the same up to repeats.
     """
     use_utc(spark)
-    events = prepare_events(read_table(spark, base_dir, "landed_events"))
+    events = prepare_events(read_table(spark, base_dir, "landed_events"), keep_document)
     if channel:
         events = attribute_channel(events, read_table(spark, base_dir, "channel_map"))
     else:

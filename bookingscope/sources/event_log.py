@@ -51,8 +51,8 @@ def retained_documents(landed: DataFrame) -> DataFrame:
     return event_objects(landed).where(is_json_object(F.col("document")))
 
 
-def parse_documents(docs: DataFrame) -> DataFrame:
-    """Typed columns of retained documents, keeping ``object_key``.
+def parse_documents(docs: DataFrame, keep_document: bool = False) -> DataFrame:
+    """Typed columns of retained documents, keeping ``object_key`` (and ``document`` if asked).
 
     ``start_time`` stays raw text; ``host_names`` lists the non-null
     ``user_name`` of each membership, in document order.
@@ -63,11 +63,14 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     ``from_json`` into every field reference and into inferred filters.
     """
     parsed = docs.select(
-        "object_key", F.inline(F.array(F.from_json(F.col("document"), EVENT_DOCUMENT_SCHEMA)))
+        "object_key",
+        "document",
+        F.inline(F.array(F.from_json(F.col("document"), EVENT_DOCUMENT_SCHEMA))),
     )
     event = F.col("payload.scheduled_event")
     return parsed.select(
         "object_key",
+        *(["document"] if keep_document else []),
         "created_at",
         "created_by",
         "event",

@@ -103,3 +103,39 @@ def test_parquet_round_trip_of_enriched_rows(spark, tmp_folder):
     rows.write.parquet(f"{tmp_folder}/enriched")
     assert sorted(map(tuple, spark.read.parquet(f"{tmp_folder}/enriched").collect()), key=repr) == \
         sorted(map(tuple, rows.collect()), key=repr)
+
+
+def test_enriched_export_reads_back_into_the_same_reports(spark, tmp_folder):
+    from tests.fixtures import write_tables
+    from bookingscope.operators import channels as ch
+    from bookingscope.plans import channel_reports, log_jobs
+
+    base = write_tables(spark, f"{tmp_folder}/tables")
+    csv = log_jobs.export_enriched_events(spark, base, f"{tmp_folder}/csv", fmt="csv")
+    assert {"created_at", "payload.uri", "payload.scheduled_event.event_memberships", "raw_body",
+            "channel", "date", "spend"} <= set(csv.columns)
+    rows = import_legacy_export(read_export_csv(spark, f"{tmp_folder}/csv").withColumn("export_row", F.lit("0")))
+    direct = {r["channel"]: (r["total_bookings"], r["total_spend"])
+              for r in channel_reports.cost_per_booking(spark, base).collect()}
+    again = {r["channel"]: (r["total_bookings"], r["total_spend"]) for r in ch.cost_per_booking(rows).collect()}
+    assert again == direct
+    names = sorted(n for r in rows.collect() for n in r["host_names"])
+    assert names.count("Ann") == 5 and "Pat O'Neil" in names
+    parquet = log_jobs.export_enriched_events(spark, base, f"{tmp_folder}/parquet")
+    assert parquet.count() == 8 and parquet.columns == csv.columns
+
+
+def test_strict_enrichment_fails_on_non_objects_and_lenient_quarantines(spark, tmp_folder):
+    import pytest
+    from tests.fixtures import write_tables
+    from bookingscope.plans import log_jobs
+
+    extra = [("events/zz.json", dt.datetime(2024, 1, 9), "[1, 2]"),
+             ("events/zy.json", dt.datetime(2024, 1, 9), "oops")]
+    base = write_tables(spark, f"{tmp_folder}/tables", extra_landed=extra)
+    with pytest.raises(ValueError):
+        log_jobs.enrich_event_log(spark, base, strict=True)
+    rows = log_jobs.enrich_event_log(spark, base, quarantine_dir=f"{tmp_folder}/q")
+    assert rows.count() == 8
+    reasons = sorted((r["object_key"], r["reason"]) for r in spark.read.parquet(f"{tmp_folder}/q").collect())
+    assert reasons == [("events/zy.json", "not_json"), ("events/zz.json", "not_object")]
