@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookingscope.functions.timefmt import parse_iso_timestamp
-from bookingscope.sources.event_log import parse_documents, retained_documents
+from bookingscope.sources.event_log import load_events
 from bookingscope.sources.spend import DEFAULT_AS_OF, spend_snapshot
 
 ENRICHED_COLUMNS = [
@@ -36,7 +36,7 @@ ENRICHED_COLUMNS = [
 
 def prepare_events(landed: DataFrame, keep_document: bool = False) -> DataFrame:
     """Parsed retained documents with ``created_day``, the UTC date of ``created_at``."""
-    events = parse_documents(retained_documents(landed), keep_document=keep_document)
+    events = load_events(landed, keep_document=keep_document)
     return events.withColumn("created_day", F.to_date(parse_iso_timestamp(F.col("created_at"))))
 
 

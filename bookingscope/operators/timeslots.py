@@ -51,7 +51,8 @@ def pivot_weekday_hours(cells: DataFrame) -> DataFrame:
             for h, name in zip(HOURS, HOUR_COLUMNS)
         ]
     )
-    filled = weekdays(cells.sparkSession).join(grid, "weekday", "left")
+    # At most seven rows, one per weekday, so broadcasting them is safe.
+    filled = weekdays(cells.sparkSession).join(F.broadcast(grid), "weekday", "left")
     return filled.select(
         "weekday",
         "day_of_week",
@@ -109,9 +110,10 @@ def hour_histogram(view: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
 def weekday_counts(view: DataFrame) -> DataFrame:
     """Rows per weekday of the start (not distinct bookings); all seven days, zeros included."""
     counts = _with_weekday(view).groupBy("weekday").agg(F.count(F.lit(1)).alias("n"))
+    # At most seven rows, one per weekday, so broadcasting them is safe.
     return (
         weekdays(view.sparkSession)
-        .join(counts, "weekday", "left")
+        .join(F.broadcast(counts), "weekday", "left")
         .select("weekday", "day_of_week", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
     )
 

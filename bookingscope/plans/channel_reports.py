@@ -11,7 +11,7 @@ from bookingscope.operators import approx
 from bookingscope.operators import channels as ch
 from bookingscope.plans.common import ENRICHED_SQL, EVENTS_SQL, booking_rows
 from bookingscope.session import use_utc
-from bookingscope.sources.event_log import parse_documents, retained_documents
+from bookingscope.sources.event_log import load_events
 from bookingscope.sources.spend import DEFAULT_AS_OF, spend_snapshot
 from bookingscope.sources.tables import read_table
 
@@ -19,7 +19,7 @@ from bookingscope.sources.tables import read_table
 def event_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loaded documents per event type, before any spend join."""
     use_utc(spark)
-    docs = parse_documents(retained_documents(read_table(spark, base_dir, "landed_events")))
+    docs = load_events(read_table(spark, base_dir, "landed_events"))
     return ch.event_type_counts(docs)
 
 

@@ -51,6 +51,22 @@ def retained_documents(landed: DataFrame) -> DataFrame:
     return event_objects(landed).where(is_json_object(F.col("document")))
 
 
+def _event_fields(parsed: DataFrame, doc: str, keep_document: bool) -> DataFrame:
+    event = F.col(f"{doc}.payload.scheduled_event")
+    return parsed.select(
+        "object_key",
+        *(["document"] if keep_document else []),
+        F.col(f"{doc}.created_at").alias("created_at"),
+        F.col(f"{doc}.created_by").alias("created_by"),
+        F.col(f"{doc}.event").alias("event"),
+        event["event_type"].alias("event_type"),
+        event["uri"].alias("booking_id"),
+        F.col(f"{doc}.payload.uri").alias("meeting_id"),
+        event["start_time"].alias("start_time"),
+        names_of_members(event["event_memberships"]).alias("host_names"),
+    )
+
+
 def parse_documents(docs: DataFrame, keep_document: bool = False) -> DataFrame:
     """Typed columns of retained documents, keeping ``object_key`` (and ``document`` if asked).
 
@@ -65,21 +81,48 @@ def parse_documents(docs: DataFrame, keep_document: bool = False) -> DataFrame:
     parsed = docs.select(
         "object_key",
         "document",
-        F.inline(F.array(F.from_json(F.col("document"), EVENT_DOCUMENT_SCHEMA))),
+        F.inline(F.array(F.struct(F.from_json(F.col("document"), EVENT_DOCUMENT_SCHEMA).alias("_doc")))),
     )
-    event = F.col("payload.scheduled_event")
-    return parsed.select(
+    return _event_fields(parsed, "_doc", keep_document)
+
+
+def spread_for_parsing(objects: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan yields fewer splits than cores.
+
+    Checking and parsing JSON is the costly part of loading the log.  A log
+    held in a few large row groups would otherwise be parsed by a few tasks.
+    A large log already scans as many splits, and is left as it is.
+    """
+    if objects.isStreaming:
+        return objects
+    cores = objects.sparkSession.sparkContext.defaultParallelism
+    if objects.rdd.getNumPartitions() < cores:
+        return objects.repartition(cores)
+    return objects
+
+
+def load_events(landed: DataFrame, keep_document: bool = False) -> DataFrame:
+    """Typed columns of the retained documents of a stored log, as :func:`parse_documents`.
+
+    The key filter reaches the Parquet scan.  The JSON-object check and the
+    parse then run together in one generator, after any spreading, so
+    neither is pushed back into a narrow scan stage and each document is
+    parsed once.
+    """
+    doc = F.col("document")
+    checked = spread_for_parsing(event_objects(landed)).select(
         "object_key",
-        *(["document"] if keep_document else []),
-        "created_at",
-        "created_by",
-        "event",
-        event["event_type"].alias("event_type"),
-        event["uri"].alias("booking_id"),
-        F.col("payload.uri").alias("meeting_id"),
-        event["start_time"].alias("start_time"),
-        names_of_members(event["event_memberships"]).alias("host_names"),
+        "document",
+        F.inline(
+            F.array(
+                F.struct(
+                    is_json_object(doc).alias("_is_object"),
+                    F.from_json(doc, EVENT_DOCUMENT_SCHEMA).alias("_doc"),
+                )
+            )
+        ),
     )
+    return _event_fields(checked.where(F.col("_is_object")), "_doc", keep_document)
 
 
 def quarantine_bad_documents(landed: DataFrame) -> DataFrame:
