@@ -19,6 +19,7 @@ from bookingscope.functions.jsontext import (
     is_valid_json,
     names_of_members,
 )
+from bookingscope.sources.tables import spread_for_parsing
 
 EVENT_PREFIX = "events/"
 EVENT_SUFFIX = ".json"
@@ -86,21 +87,6 @@ def parse_documents(docs: DataFrame, keep_document: bool = False) -> DataFrame:
     return _event_fields(parsed, "_doc", keep_document)
 
 
-def spread_for_parsing(objects: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan yields fewer splits than cores.
-
-    Checking and parsing JSON is the costly part of loading the log.  A log
-    held in a few large row groups would otherwise be parsed by a few tasks.
-    A large log already scans as many splits, and is left as it is.
-    """
-    if objects.isStreaming:
-        return objects
-    cores = objects.sparkSession.sparkContext.defaultParallelism
-    if objects.rdd.getNumPartitions() < cores:
-        return objects.repartition(cores)
-    return objects
-
-
 def load_events(landed: DataFrame, keep_document: bool = False) -> DataFrame:
     """Typed columns of the retained documents of a stored log, as :func:`parse_documents`.
 

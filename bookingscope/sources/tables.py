@@ -8,3 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread_for_parsing(rows: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan yields fewer splits than cores.
+
+    Checking and parsing JSON is the costly part of loading the log.  A
+    table held in a few large row groups would otherwise be parsed by a few
+    tasks.  A large table already scans as many splits and is left as it is.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores)
+    return rows
