@@ -65,7 +65,9 @@ def landed_rows(docs, pretty_every: int = 0):
     rows = []
     for i, d in enumerate(docs):
         text = json.dumps(d, indent=2 if pretty_every and i % pretty_every == 0 else None)
-        rows.append((f"events/20240101T0000{i:02d}Z_{i:032x}.json", dt.datetime(2024, 1, 1, 0, 0, i), text))
+        written = dt.datetime(2024, 1, 1) + dt.timedelta(seconds=i)
+        key = f"events/{written:%Y%m%dT%H%M%S}Z_{i:032x}.json"
+        rows.append((key, written, text))
     return rows
 
 
