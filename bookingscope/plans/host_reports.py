@@ -115,3 +115,6 @@ busiest AS (
 )
 SELECT week_start, week_label, meetings FROM weekly_labelled
 WHERE user_name = (SELECT user_name FROM busiest)"""
+
+HOST_VIEW_SQL = f"""WITH {HOSTS_SQL}
+SELECT object_key, meeting_id, start_ts, user_name FROM host_rows"""

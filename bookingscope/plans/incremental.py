@@ -15,7 +15,6 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bookingscope.operators.enrich import ENRICHED_COLUMNS, enrich_event_log
 from bookingscope.session import fresh_dir, use_utc

@@ -142,3 +142,16 @@ def test_host_series_defaults_to_busiest_host(spark, base):
     assert sorted((r["week_start"], r["meetings"]) for r in ann) == [
         (D(2024, 1, 1), 1), (D(2024, 1, 8), 2), (D(2024, 1, 22), 1)]
     assert hs.host_weekly_series(spark, base, user_name="Nobody").count() == 0
+
+
+def test_presentation_orders(spark, base):
+    from bookingscope.operators import ordering
+
+    board = ordering.sort_by_volume(ch.channel_leaderboard(spark, base)).collect()
+    assert [r["position"] for r in board] == [1, 2, 3]
+    counts = ordering.sort_by_frequency(hs.host_row_counts(spark, base), "n", "user_name").collect()
+    assert [r["user_name"] for r in counts] == ["Ann", "Bo", "Pat O'Neil"]
+    days = ordering.sort_by_weekday(sl.weekday_counts(spark, base)).collect()
+    assert [r["day_of_week"] for r in days][:2] == ["Monday", "Tuesday"]
+    trend = ordering.sort_by_key(ch.booking_trend(spark, base), "booking_date", "channel").collect()
+    assert [r["booking_date"] for r in trend] == sorted(r["booking_date"] for r in trend)
