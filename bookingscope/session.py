@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 # Report dates, hours and weeks are defined in UTC.
@@ -24,7 +25,10 @@ def shared_dir(spark: SparkSession) -> str:
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
+        try:
+            value = spark.sparkContext.getCheckpointDir()
+        except PySparkNotImplementedError:
+            value = None
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -19,7 +20,12 @@ def spread_for_parsing(rows: DataFrame) -> DataFrame:
     """
     if rows.isStreaming:
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
+    try:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        splits = rows.rdd.getNumPartitions()
+    except PySparkNotImplementedError:
+        # Remote sessions expose neither; their scans are left as they are.
+        return rows
+    if splits < cores:
         return rows.repartition(cores)
     return rows
