@@ -62,3 +62,22 @@ def read_raw_log(spark: SparkSession, path: str) -> DataFrame:
             "document",
         )
     )
+
+
+def read_raw_log_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The landed log as a file stream: new JSON Lines files are picked up as they appear.
+
+    Rows have the columns of :func:`read_raw_log`, so the streaming
+    enrichment can follow the landing stream directly.
+    """
+    return (
+        spark.readStream.schema(RAW_LOG_SCHEMA + ", ingest_date date")
+        .json(path)
+        .select(
+            "object_key",
+            F.col("_metadata.file_modification_time").alias("last_modified"),
+            "ingest_date",
+            "wrapped",
+            "document",
+        )
+    )

@@ -139,3 +139,18 @@ def test_strict_enrichment_fails_on_non_objects_and_lenient_quarantines(spark, t
     assert rows.count() == 8
     reasons = sorted((r["object_key"], r["reason"]) for r in spark.read.parquet(f"{tmp_folder}/q").collect())
     assert reasons == [("events/zy.json", "not_json"), ("events/zz.json", "not_object")]
+
+
+def test_enrich_from_storage(spark, tmp_folder):
+    from bookingscope.plans.log_jobs import enrich_from_storage
+
+    for i, doc in enumerate(GOLDEN_DOCS):
+        _write(f"{tmp_folder}/log/events/{i % 2}/{i}.json", json.dumps(doc, indent=2 if i % 3 else None))
+    _write(f"{tmp_folder}/log/events/skip.txt", "{}")
+    records = [{"date": "2024-01-01", "channel": "facebook_paid_ads", "spend": 100},
+               {"date": "2024-01-01", "channel": "youtube_paid_ads", "spend": 80}]
+    _write(f"{tmp_folder}/spend/spend_data_2024-07-01.json", json.dumps(records))
+    cmap = spark.createDataFrame(CHANNEL_MAP, "event_type_uri string, channel string")
+    rows = enrich_from_storage(spark, f"{tmp_folder}/log", f"{tmp_folder}/spend", cmap).collect()
+    assert len(rows) == 8
+    assert sorted(float(r["spend"]) for r in rows if r["spend"] is not None) == [80.0, 100.0, 100.0, 100.0]

@@ -114,3 +114,33 @@ def test_enrich_stream_matches_batch(spark, tmp_folder):
     batch = enrich_event_log(spark.createDataFrame(rows, LANDED_SCHEMA), cmap, spend)
     assert _sorted(spark.read.parquet(out)) == _sorted(batch)
     assert spark.read.parquet(out).where(F.col("spend").isNotNull()).count() == 6
+
+
+def test_landing_stream_feeds_enrichment_stream(spark, tmp_folder):
+    from bookingscope.sources.raw_log import read_raw_log_stream
+
+    src, log = f"{tmp_folder}/requests", f"{tmp_folder}/log"
+    reqs = [(f"d{i}", dt.datetime(2024, 1, 2, 8, i), json.dumps(d)) for i, d in enumerate(GOLDEN_DOCS)]
+    _drop_file(spark, reqs, src, REQUEST_SCHEMA)
+    source = spark.readStream.schema(REQUEST_SCHEMA).parquet(src)
+    jobs.start_append(jobs.landed_stream(source), log, f"{tmp_folder}/cp1", fmt="json",
+                      partition_by=["ingest_date"]).awaitTermination()
+    cmap = spark.createDataFrame(CHANNEL_MAP, "event_type_uri string, channel string")
+    spend = spark.createDataFrame([], "snapshot_date date, date date, channel string, spend decimal(18,2)")
+    landed = read_raw_log_stream(spark, log)
+    jobs.start_append(jobs.enriched_stream(landed, cmap, spend), f"{tmp_folder}/out",
+                      f"{tmp_folder}/cp2").awaitTermination()
+    out = spark.read.parquet(f"{tmp_folder}/out")
+    assert out.count() == 8
+    assert out.where(F.col("channel").isNotNull()).count() == 6
+
+
+def test_registered_stream_job_restarts_without_double_counting(spark, tmp_folder):
+    from bookingscope.plans import stream_jobs
+    from tests.fixtures import write_tables
+
+    base = write_tables(spark, f"{tmp_folder}/tables")
+    out, cp = f"{tmp_folder}/out", f"{tmp_folder}/cp"
+    first = _sorted(stream_jobs.stream_event_type_counts(spark, base, out, cp))
+    again = _sorted(stream_jobs.stream_event_type_counts(spark, base, out, cp))
+    assert first == again and sum(r[1] for r in first) == 7
