@@ -28,20 +28,22 @@ _OBJECT_START = r"^[ \t\r\n]*\{"
 _ARRAY_START = r"^[ \t\r\n]*\["
 
 
-def is_valid_json(text: Column) -> Column:
+def is_valid_json(text: Column, parsed: Column | None = None) -> Column:
     """True when ``text`` is exactly one RFC 8259 value with JSON whitespace around it.
 
-    Repeated keys, NaN and Infinity are invalid; empty and null text are invalid.
+    Repeated keys, NaN and Infinity are invalid; empty and null text are
+    invalid.  ``parsed`` may pass ``try_parse_json(text)`` when it is
+    computed anyway.
     """
     one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     two = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    parsed = F.try_parse_json(text)
+    parsed = F.try_parse_json(text) if parsed is None else parsed
     return F.coalesce(parsed.isNotNull() & (one == 1) & (two == 2), F.lit(False))
 
 
-def is_json_object(text: Column) -> Column:
+def is_json_object(text: Column, parsed: Column | None = None) -> Column:
     """True when ``text`` is valid JSON whose value is an object."""
-    return F.coalesce(text.rlike(_OBJECT_START), F.lit(False)) & is_valid_json(text)
+    return F.coalesce(text.rlike(_OBJECT_START), F.lit(False)) & is_valid_json(text, parsed)
 
 
 def is_json_array(text: Column) -> Column:
@@ -67,6 +69,24 @@ def names_of_members(members: Column) -> Column:
     return F.coalesce(F.filter(names, lambda n: n.isNotNull()), F.array().cast("array<string>"))
 
 
+def host_names_of(doc: Column, path: str) -> Column:
+    """Host names from the membership array at ``path`` of a parsed document (a variant).
+
+    Lists, in order, the ``user_name`` of each element that is an object
+    whose ``user_name`` is a string; other elements are skipped.  Empty
+    when the value is absent, null or not an array.
+    """
+    members = F.try_variant_get(doc, path, "array<variant>")
+    names = F.transform(
+        members,
+        lambda m: F.when(
+            F.schema_of_variant(F.try_variant_get(m, "$.user_name", "variant")) == F.lit("STRING"),
+            F.try_variant_get(m, "$.user_name", "string"),
+        ),
+    )
+    return F.coalesce(F.filter(names, lambda n: n.isNotNull()), F.array().cast("array<string>"))
+
+
 def dashboard_host_names(text: Column) -> Column:
     """Host names as the dashboard reads list text: every ``'`` becomes ``"``, then strict JSON.
 

@@ -13,25 +13,21 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookingscope.functions.jsontext import (
-    MEMBERSHIPS_TYPE,
-    is_json_object,
-    is_valid_json,
-    names_of_members,
-)
+from bookingscope.functions.jsontext import host_names_of, is_json_object, is_valid_json
 from bookingscope.sources.tables import spread_for_parsing
 
 EVENT_PREFIX = "events/"
 EVENT_SUFFIX = ".json"
 
-# The fields of an event document the reports read, declared so that no
-# schema inference pass is needed and Catalyst can prune what a report skips.
+# The scalar fields of an event document the reports read, declared so that
+# no schema inference pass is needed.  Memberships are read from the parsed
+# variant instead, which can tell a string user_name from any other value.
 EVENT_DOCUMENT_SCHEMA = (
     "created_at string, created_by string, event string, "
     "payload struct<uri: string, scheduled_event: struct<"
-    "uri: string, event_type: string, start_time: string, "
-    f"event_memberships: {MEMBERSHIPS_TYPE}>>"
+    "uri: string, event_type: string, start_time: string>>"
 )
+MEMBERSHIPS_PATH = "$.payload.scheduled_event.event_memberships"
 
 
 def is_event_key(key: Column) -> Column:
@@ -52,6 +48,29 @@ def retained_documents(landed: DataFrame) -> DataFrame:
     return event_objects(landed).where(is_json_object(F.col("document")))
 
 
+def _parsed(docs: DataFrame) -> DataFrame:
+    """Each document parsed once: as a variant (``_variant``) and as typed fields (``_doc``).
+
+    Both come from ``inline`` over a one-element array.  A generator is not
+    inlined into its consumers, so each parse runs once per document; a
+    plain projection would let the optimizer copy the parse into every
+    field reference and into inferred filters.
+    """
+    doc = F.col("document")
+    return docs.select(
+        "object_key",
+        "document",
+        F.inline(
+            F.array(
+                F.struct(
+                    F.try_parse_json(doc).alias("_variant"),
+                    F.from_json(doc, EVENT_DOCUMENT_SCHEMA).alias("_doc"),
+                )
+            )
+        ),
+    )
+
+
 def _event_fields(parsed: DataFrame, doc: str, keep_document: bool) -> DataFrame:
     event = F.col(f"{doc}.payload.scheduled_event")
     return parsed.select(
@@ -64,51 +83,29 @@ def _event_fields(parsed: DataFrame, doc: str, keep_document: bool) -> DataFrame
         event["uri"].alias("booking_id"),
         F.col(f"{doc}.payload.uri").alias("meeting_id"),
         event["start_time"].alias("start_time"),
-        names_of_members(event["event_memberships"]).alias("host_names"),
+        host_names_of(F.col("_variant"), MEMBERSHIPS_PATH).alias("host_names"),
     )
 
 
 def parse_documents(docs: DataFrame, keep_document: bool = False) -> DataFrame:
     """Typed columns of retained documents, keeping ``object_key`` (and ``document`` if asked).
 
-    ``start_time`` stays raw text; ``host_names`` lists the non-null
-    ``user_name`` of each membership, in document order.
-
-    The parsed struct is produced by ``inline`` over a one-element array.
-    A generator is not inlined into its consumers, so each document is
-    parsed once; a plain projection would let the optimizer copy
-    ``from_json`` into every field reference and into inferred filters.
+    ``start_time`` stays raw text; ``host_names`` lists the string
+    ``user_name`` of each membership object, in document order.
     """
-    parsed = docs.select(
-        "object_key",
-        "document",
-        F.inline(F.array(F.struct(F.from_json(F.col("document"), EVENT_DOCUMENT_SCHEMA).alias("_doc")))),
-    )
-    return _event_fields(parsed, "_doc", keep_document)
+    return _event_fields(_parsed(docs), "_doc", keep_document)
 
 
 def load_events(landed: DataFrame, keep_document: bool = False) -> DataFrame:
     """Typed columns of the retained documents of a stored log, as :func:`parse_documents`.
 
-    The key filter reaches the Parquet scan.  The JSON-object check and the
-    parse then run together in one generator, after any spreading, so
-    neither is pushed back into a narrow scan stage and each document is
-    parsed once.
+    The key filter reaches the Parquet scan.  The parse runs after any
+    spreading, and the JSON-object check reuses its variant, so neither is
+    pushed back into a narrow scan stage and each document is parsed once.
     """
-    doc = F.col("document")
-    checked = spread_for_parsing(event_objects(landed)).select(
-        "object_key",
-        "document",
-        F.inline(
-            F.array(
-                F.struct(
-                    is_json_object(doc).alias("_is_object"),
-                    F.from_json(doc, EVENT_DOCUMENT_SCHEMA).alias("_doc"),
-                )
-            )
-        ),
-    )
-    return _event_fields(checked.where(F.col("_is_object")), "_doc", keep_document)
+    parsed = _parsed(spread_for_parsing(event_objects(landed)))
+    retained = parsed.where(is_json_object(F.col("document"), F.col("_variant")))
+    return _event_fields(retained, "_doc", keep_document)
 
 
 def quarantine_bad_documents(landed: DataFrame) -> DataFrame:

@@ -125,3 +125,26 @@ def test_dashboard_reading_drops_rows_with_apostrophes_or_none(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(dashboard_host_names(F.col("t"))).collect()]
     assert got == [[], ["Kit Ash", "Bo"], [], [], [], []]
+
+
+def test_host_names_keep_only_string_names_of_objects(spark):
+    from bookingscope.sources.event_log import parse_documents
+
+    def doc(members):
+        return json.dumps({"payload": {"scheduled_event": {"event_memberships": members}}})
+
+    # Membership lists made up for the test, with every odd element kind.
+    cases = [
+        ([1, {"user_name": 5}, {"user_name": "A"}, None, {"user_name": None}, "x", {"user_name": "B "}], ["A", "B "]),
+        ({"user_name": "Z"}, []),
+        ("[{'user_name': 'Z'}]", []),
+        ([], []),
+        (None, []),
+    ]
+    rows = [(f"events/{i}.json", doc(m)) for i, (m, _) in enumerate(cases)]
+    rows.append(("events/absent.json", json.dumps({"payload": {"scheduled_event": {}}})))
+    got = {r["object_key"]: r["host_names"] for r in
+           parse_documents(spark.createDataFrame(rows, "object_key string, document string")).collect()}
+    for i, (_, names) in enumerate(cases):
+        assert got[f"events/{i}.json"] == names
+    assert got["events/absent.json"] == []
