@@ -20,9 +20,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The shape every membership list is read into; only user_name is used.
-MEMBERSHIPS_TYPE = "array<struct<user_name:string>>"
-
 # Leading JSON whitespace followed by the opening character of a value.
 _OBJECT_START = r"^[ \t\r\n]*\{"
 _ARRAY_START = r"^[ \t\r\n]*\["
@@ -46,9 +43,9 @@ def is_json_object(text: Column, parsed: Column | None = None) -> Column:
     return F.coalesce(text.rlike(_OBJECT_START), F.lit(False)) & is_valid_json(text, parsed)
 
 
-def is_json_array(text: Column) -> Column:
+def is_json_array(text: Column, parsed: Column | None = None) -> Column:
     """True when ``text`` is valid JSON whose value is an array."""
-    return F.coalesce(text.rlike(_ARRAY_START), F.lit(False)) & is_valid_json(text)
+    return F.coalesce(text.rlike(_ARRAY_START), F.lit(False)) & is_valid_json(text, parsed)
 
 
 def stored_document(body: Column) -> Column:
@@ -64,7 +61,10 @@ def stored_document(body: Column) -> Column:
 
 
 def names_of_members(members: Column) -> Column:
-    """Non-null ``user_name`` values of a parsed membership array, in order; never null."""
+    """Non-null ``user_name`` values of a typed ``array<struct<user_name:string>>``, in order.
+
+    Never null: a null array gives an empty list.
+    """
     names = F.transform(members, lambda m: m["user_name"])
     return F.coalesce(F.filter(names, lambda n: n.isNotNull()), F.array().cast("array<string>"))
 
@@ -94,8 +94,8 @@ def dashboard_host_names(text: Column) -> Column:
     the text invalid and the row loses all its hosts.
     """
     swapped = F.translate(text, "'", '"')
-    members = F.from_json(swapped, MEMBERSHIPS_TYPE)
-    return F.when(is_json_array(swapped), names_of_members(members)).otherwise(
+    parsed = F.try_parse_json(swapped)
+    return F.when(is_json_array(swapped, parsed), host_names_of(parsed, "$")).otherwise(
         F.array().cast("array<string>")
     )
 
