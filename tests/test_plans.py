@@ -35,3 +35,11 @@ def test_documents_are_parsed_once(spark, data_dir):
 def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = _plan(ch.cost_per_booking(spark, os.path.join(data_dir, "sf0.01")))
     assert "ReadSchema: struct<object_key:string,document:string>" in plan
+
+
+def test_distinct_counts_combine_map_side_before_the_shuffle(spark, data_dir):
+    plan = _plan(ch.booking_trend(spark, os.path.join(data_dir, "sf0.01")))
+    lines = [line.strip() for line in plan.splitlines()]
+    exchange = next(i for i, line in enumerate(lines) if "hashpartitioning(booking_date" in line and "booking_id" in line)
+    partial = lines[exchange + 1]
+    assert partial.startswith("+- HashAggregate(keys=[booking_date") and "booking_id" in partial
