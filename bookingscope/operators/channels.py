@@ -85,7 +85,8 @@ def channel_daily_series(trend: DataFrame, channel: str = DEFAULT_SERIES_CHANNEL
     return trend.where(F.col("channel") == F.lit(channel)).select("booking_date", "bookings")
 
 
-def _with_cpb(totals: DataFrame) -> DataFrame:
+def with_cost_per_booking(totals: DataFrame) -> DataFrame:
+    """Add ``cpb``, spend over bookings, to a table of channel totals; null with no bookings."""
     return totals.withColumn("cpb", safe_ratio(F.col("total_spend"), F.col("total_bookings")))
 
 
@@ -103,7 +104,7 @@ def cost_per_booking(view: DataFrame) -> DataFrame:
             F.count_distinct("booking_id").alias("total_bookings"),
         )
     )
-    return _with_cpb(totals)
+    return with_cost_per_booking(totals)
 
 
 def cost_per_booking_spend_once(view: DataFrame, spend: DataFrame) -> DataFrame:
@@ -126,7 +127,7 @@ def cost_per_booking_spend_once(view: DataFrame, spend: DataFrame) -> DataFrame:
         F.coalesce(F.col("spent"), F.lit(0)).cast("decimal(28,2)").alias("total_spend"),
         "total_bookings",
     )
-    return _with_cpb(totals)
+    return with_cost_per_booking(totals)
 
 
 def overall_kpis(cpb: DataFrame) -> DataFrame:

@@ -123,3 +123,42 @@ def stream_weekday_hour_heatmap(
     result = jobs.weekday_hour_cells_stream(stream_table(spark, base_dir, "landed_events"))
     cells = _complete(spark, "stream_heatmap", result, output, checkpoint)
     return pivot_weekday_hours(cells)
+
+
+def stream_channel_leaderboard(
+    spark: SparkSession,
+    base_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    as_of=DEFAULT_AS_OF,
+) -> DataFrame:
+    """Live channel leaderboard: distinct bookings, spend over joined rows, cost per booking.
+
+    A distinct count and a plain sum over the same rows need different
+    state, so two streams run side by side over the enriched rows: one
+    drops repeats of (channel, booking) and counts, the other sums spend.
+    Each keeps a one-row-per-channel table under ``output`` with its own
+    checkpoint under ``checkpoint``; the ranking joins the two when read.
+    """
+    use_utc(spark)
+    output, checkpoint = _paths(spark, "stream_leaderboard", output, checkpoint)
+    channel_map = read_table(spark, base_dir, "channel_map")
+    snapshots = read_table(spark, base_dir, "spend_snapshots")
+
+    def enriched() -> DataFrame:
+        landed = stream_table(spark, base_dir, "landed_events")
+        return jobs.enriched_stream(landed, channel_map, snapshots, as_of)
+
+    parts = {
+        "bookings": jobs.channel_bookings_stream(enriched()),
+        "spend": jobs.channel_spend_stream(enriched()),
+    }
+    running = [
+        jobs.start_complete(result, f"{output}/{name}", f"{checkpoint}/{name}")
+        for name, result in parts.items()
+    ]
+    for query in running:
+        query.awaitTermination()
+    return jobs.leaderboard_from_parts(
+        spark.read.parquet(f"{output}/bookings"), spark.read.parquet(f"{output}/spend")
+    )

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bookingscope.functions.timefmt import parse_iso_timestamp, week_label, week_start, weekday_index
 from bookingscope.operators.bookings import booking_view
+from bookingscope.operators.channels import channel_leaderboard, with_cost_per_booking
 from bookingscope.operators.enrich import (
     ENRICHED_COLUMNS,
     attribute_channel,
@@ -119,6 +120,45 @@ def weekday_hour_cells_stream(landed: DataFrame) -> DataFrame:
     )
 
 
+def channel_bookings_stream(enriched: DataFrame) -> DataFrame:
+    """Running distinct bookings per channel of an enriched stream."""
+    return (
+        enriched.where(F.col("channel").isNotNull())
+        .select("channel", "booking_id")
+        .dropDuplicates(["channel", "booking_id"])
+        .groupBy("channel")
+        .agg(F.count("booking_id").alias("total_bookings"))
+    )
+
+
+def channel_spend_stream(enriched: DataFrame) -> DataFrame:
+    """Running spend per channel, summed over the enriched rows as they join.
+
+    The only state is one sum per channel; every row adds its joined spend,
+    so a redelivered document adds its day's spend again, as in the batch
+    report.
+    """
+    return (
+        enriched.where(F.col("channel").isNotNull())
+        .groupBy("channel")
+        .agg(F.sum("spend").alias("spend"))
+    )
+
+
+def leaderboard_from_parts(bookings: DataFrame, spend: DataFrame) -> DataFrame:
+    """Ranked leaderboard from the per-channel booking and spend tables.
+
+    Both tables hold one row per channel, so the join is between two small
+    tables and no event rows are read again.
+    """
+    totals = bookings.join(spend, "channel", "left").select(
+        "channel",
+        F.coalesce(F.col("spend"), F.lit(0)).cast("decimal(28,2)").alias("total_spend"),
+        "total_bookings",
+    )
+    return channel_leaderboard(with_cost_per_booking(totals))
+
+
 def label_weeks(weekly: DataFrame) -> DataFrame:
     """Add ``week_label`` to a table of (user_name, week_start, meetings)."""
     return weekly.select(

@@ -144,3 +144,44 @@ def test_registered_stream_job_restarts_without_double_counting(spark, tmp_folde
     first = _sorted(stream_jobs.stream_event_type_counts(spark, base, out, cp))
     again = _sorted(stream_jobs.stream_event_type_counts(spark, base, out, cp))
     assert first == again and sum(r[1] for r in first) == 7
+
+
+def test_leaderboard_streams_match_batch_after_restart(spark, tmp_folder):
+    src = f"{tmp_folder}/src"
+    rows = landed_rows(GOLDEN_DOCS)
+    redelivered = ("events/20240105T000000Z_" + "e" * 32 + ".json", dt.datetime(2024, 1, 5), rows[0][2])
+    cmap = spark.createDataFrame(CHANNEL_MAP, "event_type_uri string, channel string")
+    spend = spark.createDataFrame(
+        [(dt.date(2024, 7, 1), dt.date(2024, 1, 1), "facebook_paid_ads", 100),
+         (dt.date(2024, 7, 1), dt.date(2024, 1, 2), "facebook_paid_ads", 40)],
+        "snapshot_date date, date date, channel string, spend int",
+    ).withColumn("spend", F.col("spend").cast("decimal(18,2)"))
+
+    def run():
+        source = spark.readStream.schema(LANDED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+        enriched = jobs.enriched_stream(source, cmap, spend)
+        _run(jobs.channel_bookings_stream(enriched), f"{tmp_folder}/bookings", f"{tmp_folder}/cp1")
+        _run(jobs.channel_spend_stream(enriched), f"{tmp_folder}/spend", f"{tmp_folder}/cp2")
+        return jobs.leaderboard_from_parts(
+            spark.read.parquet(f"{tmp_folder}/bookings"), spark.read.parquet(f"{tmp_folder}/spend")
+        )
+
+    _drop_file(spark, rows[:3], src)
+    run()
+    _drop_file(spark, rows[3:] + [redelivered], src)
+    live = run()
+    batch_rows = enrich_event_log(spark.createDataFrame(rows + [redelivered], LANDED_SCHEMA), cmap, spend)
+    batch = ch.channel_leaderboard(ch.cost_per_booking(batch_rows))
+    assert live.columns == batch.columns
+    assert live.collect() == batch.collect()
+
+
+def test_registered_leaderboard_stream_equals_batch_and_resumes(spark, tmp_folder):
+    from bookingscope.plans import channel_reports, stream_jobs
+    from tests.fixtures import write_tables
+
+    base = write_tables(spark, f"{tmp_folder}/tables")
+    out, cp = f"{tmp_folder}/out", f"{tmp_folder}/cp"
+    first = stream_jobs.stream_channel_leaderboard(spark, base, out, cp).collect()
+    again = stream_jobs.stream_channel_leaderboard(spark, base, out, cp).collect()
+    assert first == again == channel_reports.channel_leaderboard(spark, base).collect()
