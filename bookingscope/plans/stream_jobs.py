@@ -16,28 +16,44 @@ from bookingscope.operators.timeslots import pivot_weekday_hours
 from bookingscope.session import fresh_dir, use_utc
 from bookingscope.sources.raw_log import read_raw_log
 from bookingscope.sources.spend import DEFAULT_AS_OF
-from bookingscope.sources.tables import read_table
+from bookingscope.sources.tables import read_table, spread_width
 from bookingscope.streaming import jobs
 
 LANDED_COLUMNS = ["object_key", "ingest_date", "wrapped", "document"]
 
 
 def stream_table(
-    spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    base_dir: str,
+    name: str,
+    max_files_per_trigger: int | None = None,
+    spread: bool = False,
 ) -> DataFrame:
     """A file stream over the table ``<base_dir>/<name>.parquet``, with its stored schema.
 
     A table stored as a single file is streamed through its folder with a
-    file-name filter, since a file stream watches folders.
+    file-name filter, since a file stream watches folders.  With ``spread``,
+    a table that scans as fewer splits than cores has each micro-batch
+    spread round-robin before the JSON work, as the batch load does; a table
+    already held in many files streams as it is, without the extra shuffle.
     """
     folder = base_dir.rstrip("/")
     path = f"{folder}/{name}.parquet"
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    stored = spark.read.parquet(path)
+    reader = spark.readStream.schema(stored.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if os.path.isfile(path):
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
-    return reader.parquet(path)
+        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    else:
+        stream = reader.parquet(path)
+    width = spread_width(stored) if spread else None
+    return stream.repartition(width) if width else stream
+
+
+def _stored_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored event log as a stream, spread before parsing when it scans narrow."""
+    return stream_table(spark, base_dir, "landed_events", spread=True)
 
 
 def _paths(spark: SparkSession, name: str, output: str | None, checkpoint: str | None):
@@ -70,7 +86,7 @@ def stream_enrich_event_log(
     use_utc(spark)
     output, checkpoint = _paths(spark, "stream_enrich", output, checkpoint)
     rows = jobs.enriched_stream(
-        stream_table(spark, base_dir, "landed_events"),
+        _stored_log(spark, base_dir),
         read_table(spark, base_dir, "channel_map"),
         read_table(spark, base_dir, "spend_snapshots"),
         as_of,
@@ -90,7 +106,7 @@ def stream_event_type_counts(
 ) -> DataFrame:
     """Live document count per event type."""
     use_utc(spark)
-    result = jobs.event_type_counts_stream(stream_table(spark, base_dir, "landed_events"))
+    result = jobs.event_type_counts_stream(_stored_log(spark, base_dir))
     return _complete(spark, "stream_event_types", result, output, checkpoint)
 
 
@@ -100,7 +116,7 @@ def stream_daily_bookings(
     """Live distinct bookings per meeting date and channel."""
     use_utc(spark)
     result = jobs.daily_bookings_stream(
-        stream_table(spark, base_dir, "landed_events"), read_table(spark, base_dir, "channel_map")
+        _stored_log(spark, base_dir), read_table(spark, base_dir, "channel_map")
     )
     return _complete(spark, "stream_daily_bookings", result, output, checkpoint)
 
@@ -110,7 +126,7 @@ def stream_host_weekly_meetings(
 ) -> DataFrame:
     """Live distinct meetings per host and week."""
     use_utc(spark)
-    result = jobs.host_weekly_meetings_stream(stream_table(spark, base_dir, "landed_events"))
+    result = jobs.host_weekly_meetings_stream(_stored_log(spark, base_dir))
     weekly = _complete(spark, "stream_host_weekly", result, output, checkpoint)
     return jobs.label_weeks(weekly)
 
@@ -120,7 +136,7 @@ def stream_weekday_hour_heatmap(
 ) -> DataFrame:
     """Live weekday by hour grid of distinct bookings, zero-filled when read."""
     use_utc(spark)
-    result = jobs.weekday_hour_cells_stream(stream_table(spark, base_dir, "landed_events"))
+    result = jobs.weekday_hour_cells_stream(_stored_log(spark, base_dir))
     cells = _complete(spark, "stream_heatmap", result, output, checkpoint)
     return pivot_weekday_hours(cells)
 
@@ -146,7 +162,7 @@ def stream_channel_leaderboard(
     snapshots = read_table(spark, base_dir, "spend_snapshots")
 
     def enriched() -> DataFrame:
-        landed = stream_table(spark, base_dir, "landed_events")
+        landed = _stored_log(spark, base_dir)
         return jobs.enriched_stream(landed, channel_map, snapshots, as_of)
 
     parts = {

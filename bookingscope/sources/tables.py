@@ -11,21 +11,30 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_width(rows: DataFrame) -> int | None:
+    """Partitions to spread ``rows`` over before parsing, or None to keep the scan's splits.
+
+    Rows are spread over the cluster's cores when a batch scan of them
+    yields fewer splits than cores.  Remote sessions expose neither number,
+    so their scans are left as they are.
+    """
+    try:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        splits = rows.rdd.getNumPartitions()
+    except PySparkNotImplementedError:
+        return None
+    return cores if splits < cores else None
+
+
 def spread_for_parsing(rows: DataFrame) -> DataFrame:
     """Spread rows over the cluster's cores when the scan yields fewer splits than cores.
 
     Checking and parsing JSON is the costly part of loading the log.  A
     table held in a few large row groups would otherwise be parsed by a few
     tasks.  A large table already scans as many splits and is left as it is.
+    Streams decide once, from their stored table (see ``stream_table``).
     """
     if rows.isStreaming:
         return rows
-    try:
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        splits = rows.rdd.getNumPartitions()
-    except PySparkNotImplementedError:
-        # Remote sessions expose neither; their scans are left as they are.
-        return rows
-    if splits < cores:
-        return rows.repartition(cores)
-    return rows
+    width = spread_width(rows)
+    return rows.repartition(width) if width else rows

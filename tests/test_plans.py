@@ -43,3 +43,21 @@ def test_distinct_counts_combine_map_side_before_the_shuffle(spark, data_dir):
     exchange = next(i for i, line in enumerate(lines) if "hashpartitioning(booking_date" in line and "booking_id" in line)
     partial = lines[exchange + 1]
     assert partial.startswith("+- HashAggregate(keys=[booking_date") and "booking_id" in partial
+
+
+def test_stored_log_stream_spreads_before_the_parse(spark, data_dir, tmp_folder):
+    from bookingscope.plans.stream_jobs import stream_table
+    from bookingscope.streaming import jobs
+
+    landed = stream_table(spark, os.path.join(data_dir, "sf0.01"), "landed_events", spread=True)
+    query = jobs.start_complete(
+        jobs.event_type_counts_stream(landed), f"{tmp_folder}/out", f"{tmp_folder}/cp"
+    )
+    query.awaitTermination()
+    lines = query._jsq.explainInternal(False).splitlines()
+    spread = next(i for i, line in enumerate(lines) if "RoundRobinPartitioning" in line)
+    parse = next(i for i, line in enumerate(lines) if "Generate inline" in line)
+    # Parents print above children: the parse runs in the stage after the spread.
+    assert parse < spread
+    scan = next(line for line in lines if "FileScan parquet" in line)
+    assert "StartsWith(object_key" in scan
