@@ -38,13 +38,21 @@ from bookingscope.sources.spend import DEFAULT_AS_OF, spend_snapshot
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 _IN_MEMORY_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_CHANGELOG_CONF = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the session chose a provider already."""
+    """Keep streaming state in RocksDB unless the session chose a provider already.
+
+    With RocksDB, each batch's checkpoint also records only the changed keys
+    (changelog checkpointing) unless the session set that itself, so the
+    commit cost follows the batch, not the size of the distinct-id state.
+    """
     current = spark.conf.get(_STATE_PROVIDER_CONF, _IN_MEMORY_PROVIDER)
     if current == _IN_MEMORY_PROVIDER:
         spark.conf.set(_STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+        if spark.conf.get(_CHANGELOG_CONF, None) is None:
+            spark.conf.set(_CHANGELOG_CONF, "true")
 
 
 # ---- transformations on streaming DataFrames -------------------------------
