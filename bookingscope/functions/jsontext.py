@@ -38,9 +38,17 @@ def is_valid_json(text: Column, parsed: Column | None = None) -> Column:
     return F.coalesce(parsed.isNotNull() & (one == 1) & (two == 2), F.lit(False))
 
 
+def starts_as_object(text: Column) -> Column:
+    """True when ``text`` opens with ``{`` after JSON whitespace; never null.
+
+    Valid JSON that does is an object.
+    """
+    return F.coalesce(text.rlike(_OBJECT_START), F.lit(False))
+
+
 def is_json_object(text: Column, parsed: Column | None = None) -> Column:
     """True when ``text`` is valid JSON whose value is an object."""
-    return F.coalesce(text.rlike(_OBJECT_START), F.lit(False)) & is_valid_json(text, parsed)
+    return starts_as_object(text) & is_valid_json(text, parsed)
 
 
 def is_json_array(text: Column, parsed: Column | None = None) -> Column:

@@ -13,7 +13,12 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookingscope.functions.jsontext import host_names_of, is_json_object, is_valid_json
+from bookingscope.functions.jsontext import (
+    host_names_of,
+    is_json_object,
+    is_valid_json,
+    starts_as_object,
+)
 from bookingscope.sources.tables import spread_for_parsing
 
 EVENT_PREFIX = "events/"
@@ -113,15 +118,19 @@ def quarantine_bad_documents(landed: DataFrame) -> DataFrame:
 
     ``not_json`` for text that is not one valid JSON value, ``not_object``
     for valid JSON of another type.  Objects, wrappers included, never appear.
+    The strict check runs once per document, after any spreading: it sits
+    behind a generator, so it is neither pushed back into a narrow scan nor
+    repeated by the filter on its result.
     """
     doc = F.col("document")
-    reason = F.when(~is_valid_json(doc), F.lit("not_json")).when(
-        ~is_json_object(doc), F.lit("not_object")
+    checked = spread_for_parsing(event_objects(landed).select("object_key", "document")).select(
+        "object_key", "document", F.inline(F.array(F.struct(is_valid_json(doc).alias("_valid"))))
+    )
+    reason = F.when(~F.col("_valid"), F.lit("not_json")).when(
+        ~starts_as_object(doc), F.lit("not_object")
     )
-    return (
-        event_objects(landed)
-        .select("object_key", "document", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
+    return checked.select("object_key", "document", reason.alias("reason")).where(
+        F.col("reason").isNotNull()
     )
 
 
