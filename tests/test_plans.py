@@ -61,3 +61,14 @@ def test_stored_log_stream_spreads_before_the_parse(spark, data_dir, tmp_folder)
     assert parse < spread
     scan = next(line for line in lines if "FileScan parquet" in line)
     assert "StartsWith(object_key" in scan
+
+
+def test_quarantine_checks_each_document_once_after_the_spread(spark, data_dir):
+    from bookingscope.plans import log_jobs
+
+    plan = _plan(log_jobs.quarantine_bad_documents(spark, os.path.join(data_dir, "sf0.01")))
+    lines = plan.splitlines()
+    spread = next(i for i, line in enumerate(lines) if "RoundRobinPartitioning" in line)
+    check = next(i for i, line in enumerate(lines) if "Generate inline" in line)
+    assert check < spread
+    assert plan.count("parseJson") == 1
