@@ -48,9 +48,15 @@ def event_objects(landed: DataFrame) -> DataFrame:
 def retained_documents(landed: DataFrame) -> DataFrame:
     """Event objects whose document is a JSON object; these load as event rows.
 
-    Nothing is deduplicated: a text stored under two keys is two rows.
+    Nothing is deduplicated: a text stored under two keys is two rows.  The
+    check runs after any spreading, once per document, behind a generator
+    that keeps it out of a narrow scan.
     """
-    return event_objects(landed).where(is_json_object(F.col("document")))
+    doc = F.col("document")
+    checked = spread_for_parsing(event_objects(landed)).select(
+        "*", F.inline(F.array(F.struct(is_valid_json(doc).alias("_valid"))))
+    )
+    return checked.where(F.col("_valid") & starts_as_object(doc)).drop("_valid")
 
 
 def _parsed(docs: DataFrame) -> DataFrame:
