@@ -11,6 +11,7 @@ from bookingscope.functions.jsontext import (
     export_host_names,
     is_json_object,
     is_valid_json,
+    starts_as_object,
     stored_document,
 )
 from bookingscope.functions.numeric import percent_label, safe_ratio
@@ -51,6 +52,28 @@ def test_object_check(spark):
     assert got == [False, False, True, False]
 
 
+def test_starts_as_object_is_never_null(spark):
+    df = spark.createDataFrame([(" \t\r\n{",), ("x{",), ("",), (None,)], "b string")
+    assert [r[0] for r in df.select(starts_as_object(F.col("b"))).collect()] == [True, False, False, False]
+
+
+def test_quarantine_reasons_follow_validity_then_kind(spark):
+    from bookingscope.sources.event_log import quarantine_bad_documents
+
+    texts = [*BODIES, '{"a":1}', None]
+    rows = [(f"events/k{i}.json", dt.datetime(2024, 1, 1), t) for i, t in enumerate(texts)]
+    landed = spark.createDataFrame(rows, "object_key string, last_modified timestamp, document string")
+    got = {r["object_key"]: r["reason"] for r in quarantine_bad_documents(landed).collect()}
+    want = {}
+    for key, _, text in rows:
+        valid = text is not None and BODIES.get(text, True)
+        if not valid:
+            want[key] = "not_json"
+        elif not text.lstrip(" \t\r\n").startswith("{"):
+            want[key] = "not_object"
+    assert got == want
+
+
 def test_stored_document_wraps_invalid_bodies(spark):
     bodies = ["not json", "", '{"a":1} x', None, "42", "[1,2]", '{\r\n "a": 1\r\n}']
     df = spark.createDataFrame([(b,) for b in bodies], "b string")
