@@ -1,21 +1,30 @@
 """Token ids of whole texts with the ``tokenizers`` library, each distinct word encoded once per task.
 
-Byte-level and word-level BPE split a text before merging, and always split
+A BPE tokenizer splits a text into pieces before it merges, and always splits
 where white space follows another character.  A text can therefore be encoded
-word by word: the ids are the same as for the whole text, and natural text
-repeats most of its words.
+word by word, and a word piece by piece: the ids are those of the whole text,
+and natural text repeats most of its words and pieces.
 """
 
 from __future__ import annotations
 
+import json
 import os
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from array import array
+from itertools import chain
 
 # Words remembered per task; beyond it the memory is cleared and filled anew.
 REMEMBERED_WORDS = 400_000
 
+# How a byte-level tokenizer without a pattern of its own splits a text.
+BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# Up to here (Latin letters) words are split into pieces in Python; beyond it the library splits them.
+LAST_LATIN = "ɏ"
+
+# White space to Python, but not to the tokenizers.
+INFORMATION_SEPARATORS = frozenset("\x1c\x1d\x1e\x1f")
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Contents of a tokenizer file in ``folder`` (default: the folder TOKENIZER_DIR names)."""
@@ -23,66 +32,88 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in a byte-level vocabulary.
+
+    Printable Latin-1 characters stand for themselves; the other bytes take
+    the code points from 256 on, in order.
+    """
+    printable = set(chain(range(33, 127), range(161, 173), range(174, 256)))
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: 256 + n for n, byte in enumerate(others)}
+
+
+def split_pattern(definition: str) -> str:
+    """The pattern by which a tokenizer definition splits texts into pieces."""
+    splitter = json.loads(definition)["pre_tokenizer"]
+    for step in splitter.get("pretokenizers", []):
+        if step["type"] == "Split":
+            return step["pattern"]["Regex"]
+    return BYTE_LEVEL_PATTERN
+
+# In place of a word's ids: the space after this word is no boundary.  No ids are one byte long.
+NO_BOUNDARY = b"-"
+
+
 class WordEncoder:
     """Encodes texts to little-endian 32-bit ids; for use inside one task.
 
-    ``definition`` is the JSON of a tokenizer.  Special tokens in a text are
-    ordinary text.
+    ``definition`` is the JSON of a byte-level BPE tokenizer.  Special tokens
+    in a text are ordinary text.
     """
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import regex
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes | None] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        import numpy as np
-
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in encoded]
-
-    def _learn(self, words: set[str]) -> None:
-        """Remember the ids of `` word`` for each new word; None where the next space is no boundary.
-
-        A comma or full stop after a letter is always split off, so such words
-        are put together from the bare word and the mark.
-        """
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-            self.marks = {}
-        whole = {w for w in words if w and not w[-1].isspace()}
-        marked = {w for w in whole if w[-1] in ",." and len(w) > 1 and w[-2].isalpha()}
-        bare = (whole - marked) | {w[:-1] for w in marked}
-        bare = [w for w in bare if w not in self.known]
-        self.known.update(zip(bare, self._ids([" " + w for w in bare]), strict=True))
-        marks = dict(zip(",.", self._ids([",", "."]), strict=True))
-        self.known.update((w, self.known[w[:-1]] + marks[w[-1]]) for w in marked)
-        self.known.update((w, None) for w in words - whole)
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as bytes; a null text has none."""
-        split = [(text or "").split(" ") for text in texts]
-        known = self.known
-        new = {word for words in split for word in words[1:] if word not in known}
-        if new:
-            if len(known) + len(new) > REMEMBERED_WORDS:
-                new = {word for words in split for word in words[1:]}
-            self._learn(new)
-        first = self._ids([words[0] for words in split])
-        out = []
-        for text, words, start in zip(texts, split, first, strict=True):
-            rest = [known[word] for word in words[1:]]
-            # White space beside a space: the run is one unit, so the text is encoded whole.
-            if None in rest or (len(words) > 1 and (not words[0] or words[0][-1].isspace())):
-                out.append(self._ids([text])[0])
-            else:
-                out.append(start + b"".join(rest))
-        return out
-
-
-def text_or_empty(text: str | Column = "text") -> Column:
-    """The text, with null as empty."""
-    return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
+        self.pieces_of = regex.compile(split_pattern(definition)).findall
+        self.letters = byte_letters()
+        self.pieces: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        if piece.isascii() and piece.isprintable():
+            letters = piece.replace(" ", chr(self.letters[32]))
+        else:
+            letters = piece.encode().decode("latin-1").translate(self.letters)
+        found = array("I", [token.id for token in self.tokenizer.model.tokenize(letters)]).tobytes()
+        self.pieces[piece] = found
+        return found
+
+    def _word(self, word: str) -> bytes:
+        """Ids of the word after a space."""
+        if not word or word[-1].isspace():
+            return NO_BOUNDARY
+        text = " " + word
+        if max(word) > LAST_LATIN or not (word.isprintable() or INFORMATION_SEPARATORS.isdisjoint(word)):
+            return self._whole(text)
+        if self.tokenizer.normalizer:
+            text = text.lower() if text.isascii() else self.tokenizer.normalizer.normalize_str(text)
+        pieces = self.pieces
+        return b"".join([pieces.get(piece) or self._piece(piece) for piece in self.pieces_of(text)])
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids of the whole text; a null text has none."""
+        first, *rest = (text or "").split(" ")
+        if not rest:
+            return self._whole(first)
+        if not first or first[-1].isspace():
+            return self._whole(text)
+        ids = list(map(self.words.get, rest))
+        if None in ids:
+            if len(self.words) > REMEMBERED_WORDS:
+                self.words.clear()
+                self.pieces.clear()
+            for at, known in enumerate(ids):
+                if known is None:
+                    word = rest[at]
+                    ids[at] = self.words[word] = self._word(word)
+        if NO_BOUNDARY in ids:  # white space beside a space is split as one run
+            return self._whole(text)
+        return self._whole(first) + b"".join(ids)
