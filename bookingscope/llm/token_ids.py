@@ -14,7 +14,7 @@ from array import array
 from itertools import chain
 
 # Words remembered per task; beyond it the memory is cleared and filled anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 
 # How a byte-level tokenizer without a pattern of its own splits a text.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -69,51 +69,71 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.merge = self.tokenizer.model.tokenize
         self.pieces_of = regex.compile(split_pattern(definition)).findall
         self.letters = byte_letters()
+        self.space = chr(self.letters[32])
+        self.lead = " " if self.pieces_of(" a") == [" a"] else ""  # whether a piece keeps the space before it
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _piece(self, piece: str) -> bytes:
+    def _merged(self, piece: str) -> bytes:
+        """Ids of one piece, merged by the library."""
         if piece.isascii() and piece.isprintable():
-            letters = piece.replace(" ", chr(self.letters[32]))
+            letters = piece.replace(" ", self.space)
         else:
             letters = piece.encode().decode("latin-1").translate(self.letters)
-        found = array("I", [token.id for token in self.tokenizer.model.tokenize(letters)]).tobytes()
-        self.pieces[piece] = found
+        return array("I", [token.id for token in self.merge(letters)]).tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        found = self.pieces.get(piece)
+        if found is None:
+            found = self.pieces[piece] = self._merged(piece)
         return found
 
     def _word(self, word: str) -> bytes:
         """Ids of the word after a space."""
-        if not word or word[-1].isspace():
+        if word.isalpha():
+            # A run of letters is one piece, and Latin letters are in normal form.
+            letters = word if self.tokenizer.normalizer is None else word.lower()
+            if word.isascii() or (max(word) <= LAST_LATIN and letters.isalpha()):
+                return self._merged(self.lead + letters)
+        elif not word or word[-1].isspace():
             return NO_BOUNDARY
+        elif word[-1] in ",." and word[:-1].isalpha() and word[-2:-1].lower().isalpha():
+            # The mark is a piece of its own.
+            bare = self.words.get(word[:-1])
+            if bare is None:
+                bare = self.words[word[:-1]] = self._word(word[:-1])
+            return bare + self._piece(word[-1])
         text = " " + word
         if max(word) > LAST_LATIN or not (word.isprintable() or INFORMATION_SEPARATORS.isdisjoint(word)):
             return self._whole(text)
         if self.tokenizer.normalizer:
             text = text.lower() if text.isascii() else self.tokenizer.normalizer.normalize_str(text)
-        pieces = self.pieces
-        return b"".join([pieces.get(piece) or self._piece(piece) for piece in self.pieces_of(text)])
+        return b"".join(map(self._piece, self.pieces_of(text)))
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text; a null text has none."""
-        first, *rest = (text or "").split(" ")
-        if not rest:
-            return self._whole(first)
-        if not first or first[-1].isspace():
-            return self._whole(text)
-        ids = list(map(self.words.get, rest))
+        words = (text or "").split(" ")
+        start = b""
+        if self.lead:  # the first word has no space before it
+            first = words.pop(0)
+            start = self._whole(first)
+            if words and (not first or first[-1].isspace()):
+                return self._whole(text)
+        ids = list(map(self.words.get, words))
         if None in ids:
             if len(self.words) > REMEMBERED_WORDS:
                 self.words.clear()
                 self.pieces.clear()
             for at, known in enumerate(ids):
                 if known is None:
-                    word = rest[at]
+                    word = words[at]
                     ids[at] = self.words[word] = self._word(word)
         if NO_BOUNDARY in ids:  # white space beside a space is split as one run
             return self._whole(text)
-        return self._whole(first) + b"".join(ids)
+        return start + b"".join(ids)
