@@ -118,7 +118,8 @@ class WordEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text; a null text has none."""
-        words = (text or "").split(" ")
+        text = text or ""
+        words = text.split(" ")
         start = b""
         if self.lead:  # the first word has no space before it
             first = words.pop(0)
