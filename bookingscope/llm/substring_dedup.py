@@ -13,7 +13,7 @@ The method is a suffix tree over the words of the corpus, split by prefix:
    one deep internal node: a repeated passage.  The smallest doc_id below the
    node keeps it; every other suffix there marks its words for removal.
 
-A group with a full-length prefix is a single node.  Its smallest doc_id is
+A node with a full-length prefix is read in shares, and its smallest doc_id is
 aggregated before the shuffle, so a passage held by a third of all documents
 needs no task of its own.  Documents with the same words throughout are
 compared as a whole first.
@@ -38,6 +38,9 @@ PREFIX = 8
 # Prefixes that may hold more than this share of all suffixes are lengthened.
 LARGE_SHARE = 1 / 1000
 
+# A node below a lengthened prefix is read in up to this many shares.
+SHARES = 64
+
 EMPTY_SHA256 = "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"
 
 
@@ -95,16 +98,18 @@ def _suffixes(suspects: DataFrame, window: int, prefix: int) -> DataFrame:
 def _repeated(suffixes: DataFrame) -> DataFrame:
     """(doc_id, at) of the suffixes that meet an earlier document's in a deep node."""
     named = suffixes.stat.freqItems(["prefix"], LARGE_SHARE).select(F.explode("prefix_freqItems").alias("prefix"))
-    large = staged(named, "large-prefixes")  # at most 1 / LARGE_SHARE rows
-    subtree = Window.partitionBy("prefix", "node")
-    small = suffixes.join(F.broadcast(large), "prefix", "left_anti").select(
-        "doc_id", "at", F.min("doc_id").over(subtree).alias("first_id")
-    )
-    full = suffixes.join(F.broadcast(large), "prefix", "left_semi")
-    nodes = full.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    nodes = nodes.where("first_id < last_id").select("node", "first_id")
-    crowded = full.join(nodes, "node").select("doc_id", "at", "first_id")
-    return small.unionByName(crowded).where("doc_id > first_id").select("doc_id", "at")
+    large = staged(named.withColumn("large", F.lit(True)), "large-prefixes")  # at most 1 / LARGE_SHARE rows
+    share = F.when(F.col("large"), F.pmod(F.xxhash64("doc_id"), F.lit(SHARES))).otherwise(0).cast("int")
+    rows = suffixes.join(F.broadcast(large), "prefix", "left").withColumn("share", share)
+    # A node of a large group is read in shares.  Each share learns the node's smallest doc_id from one added row.
+    lowest = rows.where("large").groupBy("node", "share").agg(F.min("doc_id").alias("doc_id"))
+    first = lowest.groupBy("node").agg(F.min("doc_id").alias("first_id"))
+    added = lowest.join(first, "node").select("node", "share", F.col("first_id").alias("doc_id"), F.lit(None).cast("int").alias("at"))
+    prefix = F.when(F.col("large"), F.lit(0)).otherwise(F.col("prefix")).alias("prefix")
+    rows = rows.select(prefix, "node", "share", "doc_id", "at").unionByName(added.withColumn("prefix", F.lit(0).cast("long")))
+    subtree = Window.partitionBy("prefix", "node", "share")
+    found = rows.withColumn("first_id", F.min("doc_id").over(subtree))
+    return found.where("at is not null and doc_id > first_id").select("doc_id", "at")
 
 
 def _without_repeats(suspects: DataFrame, window: int) -> DataFrame:
