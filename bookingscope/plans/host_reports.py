@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from bookingscope.operators import approx
 from bookingscope.operators import hosts as hs
 from bookingscope.plans.common import HOSTS_SQL, booking_rows
 from bookingscope.sources.spend import DEFAULT_AS_OF
+from bookingscope.sources.tables import write_and_read
 
 
 def host_view(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -69,11 +69,11 @@ def host_weekly_series(
     """One host's weekly series; without a name, the host with the most meetings.
 
     Choosing the host reads the weekly table a second time, so that small
-    aggregate is persisted rather than recomputed from the log.
+    aggregate is written rather than recomputed from the log.
     """
     weekly = _weekly(spark, base_dir, as_of)
     if user_name is None:
-        weekly = weekly.persist(StorageLevel.MEMORY_AND_DISK)
+        weekly = write_and_read(weekly, "host-weeks")
     chosen = hs.busiest_host(weekly) if user_name is None else user_name
     return hs.host_weekly_series(weekly, chosen)
 

@@ -1,7 +1,7 @@
 """Every table behind the six dashboard tabs, from one set of booking rows.
 
 The booking rows are narrowed to the columns the reports read and
-persisted once, so the dozen reports share one scan and parse of the log.
+written once, so the dozen reports share one scan and parse of the log.
 Each selection (channels, hosts) applies to its own tab only.
 """
 
@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ from bookingscope.plans.common import booking_rows
 from bookingscope.session import use_utc
 from bookingscope.sources.legacy import MEMBERSHIPS_COLUMN, import_legacy_export
 from bookingscope.sources.spend import DEFAULT_AS_OF
-from bookingscope.sources.tables import read_table
+from bookingscope.sources.tables import read_table, write_and_read
 
 _REPORT_COLUMNS = [
     "booking_id",
@@ -41,7 +40,8 @@ def report_tables(
     names_column: str = "host_names",
 ) -> dict[str, DataFrame]:
     """The report tables of all six tabs, keyed by report name."""
-    view = view.select(*_REPORT_COLUMNS, names_column).persist(StorageLevel.MEMORY_AND_DISK)
+    view = view.select(*_REPORT_COLUMNS, names_column)
+    view = write_and_read(view, "report-view")
     trend = ch.booking_trend(view)
     cpb = ch.cost_per_booking(view)
     weekly = hs.host_weekly_meetings(hs.host_view(view, names_column=names_column))

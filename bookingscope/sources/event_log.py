@@ -24,6 +24,9 @@ from bookingscope.sources.tables import spread_for_parsing
 EVENT_PREFIX = "events/"
 EVENT_SUFFIX = ".json"
 
+# Levels below the log's root at which folders starting with "_" or "." are looked for.
+HIDDEN_FOLDER_DEPTH = 6
+
 # The scalar fields of an event document the reports read, declared so that
 # no schema inference pass is needed.  Memberships are read from the parsed
 # variant instead, which can tell a string user_name from any other value.
@@ -146,17 +149,27 @@ def _relative_key(file_path: Column, root: str) -> Column:
     return F.regexp_replace(file_path, "^.*?" + re.escape(root_path).replace("\\/", "/") + "/", "")
 
 
-def list_event_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every ``*.json`` object at any depth under ``root``, without reading contents.
+def _folders(spark: SparkSession, root: str) -> list[str]:
+    """``root`` and the folders below it that start with ``_`` or ``.``, which Spark reads only if named.
 
-    Spark's file listing hides names starting with ``_`` or ``.``, so such
-    folders are not listed.
+    Looks ``HIDDEN_FOLDER_DEPTH`` levels deep.  Only folder names reach the driver.
     """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    found = [root]
+    for depth in range(HIDDEN_FOLDER_DEPTH):
+        pattern = hadoop.Path(root.rstrip("/") + "/*" * depth + "/[_.]*")
+        files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found += [status.getPath().toString() for status in files.globStatus(pattern) or [] if status.isDirectory()]
+    return found
+
+
+def list_event_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every ``*.json`` object at any depth under ``root``, without reading contents."""
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*" + EVENT_SUFFIX)
         .option("recursiveFileLookup", "true")
-        .load(root)
+        .load(_folders(spark, root))
     )
     return files.select(
         _relative_key(F.col("path"), root).alias("object_key"),
@@ -174,7 +187,7 @@ def read_event_files(spark: SparkSession, root: str) -> DataFrame:
     texts = (
         spark.read.option("pathGlobFilter", "*" + EVENT_SUFFIX)
         .option("recursiveFileLookup", "true")
-        .text(root, wholetext=True)
+        .text(_folders(spark, root), wholetext=True)
     )
     return texts.select(
         _relative_key(F.col("_metadata.file_path"), root).alias("object_key"),

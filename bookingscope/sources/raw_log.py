@@ -34,14 +34,13 @@ def land_requests(requests: DataFrame) -> DataFrame:
 
 
 def by_arrival_day(requests: DataFrame) -> DataFrame:
-    """Range-partition a batch of requests by the UTC day they arrived.
+    """Range-partition a batch of requests by the time they arrived.
 
     Each task then writes one or a few ``ingest_date`` folders instead of
-    every folder, and the JSON checks run across the cluster.  Range
-    partitioning samples the keys, so a day holding a large share of the
-    requests is split over several tasks.  Streams keep their own batches.
+    every folder, and the JSON checks run across the cluster.  A busy day is
+    split over several tasks by the time of day.  Streams keep their own batches.
     """
-    return requests.repartitionByRange(F.to_date(F.col("received_at")))
+    return requests.repartitionByRange("received_at")
 
 
 def append_to_raw_log(landed: DataFrame, path: str) -> None:

@@ -19,6 +19,7 @@ from bookingscope.functions.timefmt import SNAPSHOT_TIME_ZONE
 DEFAULT_AS_OF = "2024-07-02 12:00:00"
 
 SPEND_RECORD_SCHEMA = "date date, channel string, spend decimal(18,2)"
+SPEND_COLUMNS_SCHEMA = "date array<date>, channel array<string>, spend array<decimal(18,2)>"
 
 
 def snapshot_date(as_of: str | dt.datetime = DEFAULT_AS_OF) -> dt.date:
@@ -45,13 +46,20 @@ def spend_snapshot(snapshots: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_O
 
 
 def read_spend_file(spark: SparkSession, base: str, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Read ``<base>/spend_data_<date>.json``, a JSON array of spend records.
+    """Read ``<base>/spend_data_<date>.json``: an array of records, or an object of column arrays.
 
+    A file of any other shape makes the job fail.
     Returns the same columns as :func:`spend_snapshot`.
     """
     day = snapshot_date(as_of)
     path = f"{base.rstrip('/')}/spend_data_{day.isoformat()}.json"
-    records = spark.read.schema(SPEND_RECORD_SCHEMA).option("multiLine", "true").json(path)
+    text = spark.read.text(path, wholetext=True).select(F.regexp_replace("value", r"^\s+", "").alias("text"))
+    kind = f"array<struct<{SPEND_RECORD_SCHEMA}>>"
+    columns = F.from_json("text", SPEND_COLUMNS_SCHEMA)
+    zipped = F.arrays_zip(columns["date"], columns["channel"], columns["spend"]).cast(kind)
+    found = F.when(F.col("text").startswith("["), F.from_json("text", kind)).when(F.col("text").startswith("{"), zipped)
+    known = F.coalesce(found, F.raise_error(F.lit("a spend file holds records or column arrays")).cast(kind))
+    records = text.select(F.inline(known))
     return records.select(
         F.col("date").alias("spend_date"),
         F.col("channel").alias("spend_channel"),

@@ -5,12 +5,27 @@ from __future__ import annotations
 from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
+from bookingscope.session import fresh_dir
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def write_and_read(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` to a new folder under the shared one and read them back.
+
+    For tables that several reports read.  Unlike a persisted table, the
+    written one is tied to this run: Spark doesn't reuse it for the same
+    query after the log has grown, and it survives lost executors.
+    """
+    spark = rows.sparkSession
+    path = fresh_dir(spark, name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def spread_width(rows: DataFrame) -> int | None:
     """Partitions to spread ``rows`` over before parsing, or None to keep the scan's splits.
 
