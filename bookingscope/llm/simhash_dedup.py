@@ -244,7 +244,12 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group, columns unchanged."""
+    """Keep the document with the smallest doc_id of each near-duplicate group, columns unchanged.
+
+    Rows without a doc_id stay.  So do all rows of a doc_id that occurs with
+    several texts, if one of them is the first of its group.
+    """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    dropped = groups.where("doc_id != component_id").select("doc_id")
+    others = groups.groupBy("doc_id").agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("dropped"))
+    dropped = others.where("dropped").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

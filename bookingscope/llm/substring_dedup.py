@@ -26,7 +26,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookingscope.llm.staging import small_batches, staged
@@ -41,7 +41,8 @@ LARGE_SHARE = 1 / 1000
 # A node below a lengthened prefix is read in up to this many shares.
 SHARES = 64
 
-EMPTY_SHA256 = "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"
+# One text: its document and a hash of the text, as a doc_id may occur with several texts.
+TEXT_KEY = ["doc_id", "version"]
 
 
 def _phrases(text: bytes, window: int, prefix: int, by_byte: Powers, by_word: Powers):
@@ -58,7 +59,7 @@ def _profiles(docs: DataFrame, window: int, prefix: int) -> DataFrame:
         by_byte, by_word = Powers(BYTE_BASE), Powers(WORD_BASE)
         for batch in batches:
             counts, digests, markers = [], [], []
-            for text in batch.column(1).to_pylist():
+            for text in batch.column(2).to_pylist():
                 text = text or b""
                 starts, _, _, _, least = _phrases(text, window, prefix, by_byte, by_word)
                 counts.append(len(starts))
@@ -67,20 +68,20 @@ def _profiles(docs: DataFrame, window: int, prefix: int) -> DataFrame:
             offsets = np.cumsum([0, *map(len, markers)], dtype=np.int32)
             values = np.concatenate([*markers, np.zeros(0, np.int64)])
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
-            columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.string()), lists]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "words_sha256", "markers"])
+            columns = [*batch.columns[:2], pa.array(counts, pa.int64()), pa.array(digests, pa.string()), lists]
+            yield pa.RecordBatch.from_arrays(columns, [*TEXT_KEY, "n_words", "words_sha256", "markers"])
 
-    return docs.mapInArrow(profile, "doc_id long, n_words long, words_sha256 string, markers array<long>")
+    return docs.mapInArrow(profile, "doc_id long, version long, n_words long, words_sha256 string, markers array<long>")
 
 
 def _suffixes(suspects: DataFrame, window: int, prefix: int) -> DataFrame:
-    """(prefix, node, doc_id, at) for each window whose marker phrase another document shares."""
+    """(prefix, node, doc_id, version, at) for each window whose marker phrase another document shares."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_byte, by_word = Powers(BYTE_BASE), Powers(WORD_BASE)
         for batch in batches:
-            shared = batch.column(2)
-            for row, (doc_id, text) in enumerate(zip(*(batch.column(i).to_pylist() for i in (0, 1)), strict=True)):
+            shared = batch.column(3)
+            for row, (doc_id, version, text) in enumerate(zip(*(column.to_pylist() for column in batch.columns[:3]), strict=True)):
                 _, _, words, short, least = _phrases(text, window, prefix, by_byte, by_word)
                 known = shared[row].values.to_numpy(zero_copy_only=False).view(np.uint64)
                 at = np.flatnonzero(np.isin(least, known))
@@ -88,15 +89,16 @@ def _suffixes(suspects: DataFrame, window: int, prefix: int) -> DataFrame:
                     pa.array(short[at].view(np.int64)),
                     pa.array(sequence_digests(words, window, by_word)[at].view(np.int64)),
                     pa.array(np.full(len(at), doc_id, np.int64)),
+                    pa.array(np.full(len(at), version, np.int64)),
                     pa.array(at.astype(np.int32)),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["prefix", "node", "doc_id", "at"])
+                yield pa.RecordBatch.from_arrays(columns, ["prefix", "node", *TEXT_KEY, "at"])
 
-    return suspects.mapInArrow(cut, "prefix long, node long, doc_id long, at int")
+    return suspects.mapInArrow(cut, "prefix long, node long, doc_id long, version long, at int")
 
 
 def _repeated(suffixes: DataFrame) -> DataFrame:
-    """(doc_id, at) of the suffixes that meet an earlier document's in a deep node."""
+    """(doc_id, version, at) of the suffixes that meet an earlier document's in a deep node."""
     named = suffixes.stat.freqItems(["prefix"], LARGE_SHARE).select(F.explode("prefix_freqItems").alias("prefix"))
     large = staged(named.withColumn("large", F.lit(True)), "large-prefixes")  # at most 1 / LARGE_SHARE rows
     share = F.when(F.col("large"), F.pmod(F.xxhash64("doc_id"), F.lit(SHARES))).otherwise(0).cast("int")
@@ -104,12 +106,14 @@ def _repeated(suffixes: DataFrame) -> DataFrame:
     # A node of a large group is read in shares.  Each share learns the node's smallest doc_id from one added row.
     lowest = rows.where("large").groupBy("node", "share").agg(F.min("doc_id").alias("doc_id"))
     first = lowest.groupBy("node").agg(F.min("doc_id").alias("first_id"))
-    added = lowest.join(first, "node").select("node", "share", F.col("first_id").alias("doc_id"), F.lit(None).cast("int").alias("at"))
+    added = lowest.join(first, "node").select("node", "share", F.col("first_id").alias("doc_id"))
     prefix = F.when(F.col("large"), F.lit(0)).otherwise(F.col("prefix")).alias("prefix")
-    rows = rows.select(prefix, "node", "share", "doc_id", "at").unionByName(added.withColumn("prefix", F.lit(0).cast("long")))
+    rows = rows.select(prefix, "node", "share", *TEXT_KEY, "at").unionByName(
+        added.withColumn("prefix", F.lit(0).cast("long")), allowMissingColumns=True
+    )
     subtree = Window.partitionBy("prefix", "node", "share")
     found = rows.withColumn("first_id", F.min("doc_id").over(subtree))
-    return found.where("at is not null and doc_id > first_id").select("doc_id", "at")
+    return found.where("at is not null and doc_id > first_id").select(*TEXT_KEY, "at")
 
 
 def _without_repeats(suspects: DataFrame, window: int) -> DataFrame:
@@ -118,7 +122,7 @@ def _without_repeats(suspects: DataFrame, window: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             removed, kept = [], []
-            for text, at in zip(*(batch.column(i).to_pylist() for i in (1, 2)), strict=True):
+            for text, at in zip(*(batch.column(i).to_pylist() for i in (2, 3)), strict=True):
                 starts, _ = word_spans(text)
                 at = np.array(at)
                 depth = np.zeros(len(starts) + 1, np.int32)
@@ -129,49 +133,53 @@ def _without_repeats(suspects: DataFrame, window: int) -> DataFrame:
                 lengths = np.diff(np.append(starts, len(text)))
                 stays = np.concatenate([np.ones(starts[0], bool), np.repeat(~gone, lengths)])
                 kept.append(np.frombuffer(text, np.uint8)[stays].tobytes())
-            columns = [batch.column(0), pa.array(removed, pa.int64()), pa.array(kept, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_removed", "kept_text"])
+            columns = [*batch.columns[:2], pa.array(removed, pa.int64()), pa.array(kept, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, [*TEXT_KEY, "n_removed", "kept_text"])
 
-    return suspects.mapInArrow(cut, "doc_id long, n_removed long, kept_text binary").withColumn(
+    return suspects.mapInArrow(cut, "doc_id long, version long, n_removed long, kept_text binary").withColumn(
         "kept_text", F.col("kept_text").cast("string")
     )
 
 
+def text_version() -> Column:
+    """A hash of ``text``, which tells texts with the same doc_id apart."""
+    return F.xxhash64(F.col("text").cast("binary"))
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, prefix: int = PREFIX) -> DataFrame:
     """Remove every word covered by a ``window``-word passage found in a document with a smaller doc_id.
 
     Windows are judged on the input texts, so the order of removal doesn't
-    matter.  One row per document: ``doc_id``, ``n_words``, ``n_removed``,
-    ``words_sha256`` (all words of the input, joined by one space) and
-    ``kept_text``, which is null where nothing was removed.  Only ``doc_id``
-    (unique, not null) and ``text`` are read.  A null text has no words.
-    Texts shorter than the window keep all their words, and so does the
-    smallest doc_id of each repeated passage.  Repeats inside one document stay.
+    matter.  One row per input row: ``doc_id``, ``version`` (a hash of the
+    text), ``n_words``, ``n_removed``, ``words_sha256`` (all words of the
+    input, joined by one space) and ``kept_text``, which is null where nothing
+    was removed.  Only ``doc_id`` and ``text`` are read.  A null text has no
+    words.  Texts shorter than the window keep all their words, and so does
+    the smallest doc_id of each repeated passage.  Repeats inside one document
+    stay, and so do repeats between rows with the same doc_id.  Rows without a
+    doc_id lose nothing.
     """
     small_batches(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_version().alias("version"), F.col("text").cast("binary").alias("text"))
     profiles = staged(_profiles(texts, window, prefix), "word-profiles")
-    long_enough = profiles.where(F.col("n_words") >= window)
+    long_enough = profiles.where((F.col("n_words") >= window) & F.col("doc_id").isNotNull())
     first = long_enough.groupBy("words_sha256").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
-    copies = long_enough.join(first.where("n > 1"), "words_sha256").where("doc_id > first_id").select("doc_id")
-    copies = staged(copies, "word-copies")
+    copies = long_enough.join(first.where("n > 1"), "words_sha256").where("doc_id > first_id")
+    copies = staged(copies.select(*TEXT_KEY, "n_words").distinct(), "word-copies")
 
-    single = long_enough.join(copies, "doc_id", "left_anti").select("doc_id", F.explode("markers").alias("marker"))
+    single = long_enough.join(copies, TEXT_KEY, "left_anti").select(*TEXT_KEY, F.explode("markers").alias("marker"))
     met = single.groupBy("marker").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    shared = single.join(met.select("marker"), "marker", "left_semi").groupBy("doc_id").agg(F.collect_list("marker").alias("shared"))
-    suspects = staged(texts.join(shared, "doc_id"), "shared-phrases")
+    shared = single.join(met.select("marker"), "marker", "left_semi").groupBy(TEXT_KEY).agg(F.collect_set("marker").alias("shared"))
+    suspects = staged(texts.join(shared, TEXT_KEY).dropDuplicates(TEXT_KEY), "shared-phrases")
     suffixes = staged(_suffixes(suspects, window, prefix), "suffixes")
-    marked = _repeated(suffixes).groupBy("doc_id").agg(F.collect_list("at").alias("at"))
-    cut = _without_repeats(suspects.select("doc_id", "text").join(marked, "doc_id"), window)
-    whole = copies.join(profiles, "doc_id").select("doc_id", F.col("n_words").alias("n_removed"), F.lit("").alias("kept_text"))
-    changed = cut.unionByName(whole)
-    return (
-        profiles.join(changed, "doc_id", "left")
-        .select("doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"), "words_sha256", "kept_text")
-    )
+    marked = _repeated(suffixes).groupBy(TEXT_KEY).agg(F.collect_list("at").alias("at"))
+    cut = _without_repeats(suspects.select(*TEXT_KEY, "text").join(marked, TEXT_KEY), window)
+    changed = cut.unionByName(copies.select(*TEXT_KEY, F.col("n_words").alias("n_removed"), F.lit("").alias("kept_text")))
+    removed = F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed")
+    return profiles.join(changed, TEXT_KEY, "left").select(*TEXT_KEY, "n_words", removed, "words_sha256", "kept_text")
 
 
-def kept_words_digest() -> F.Column:
+def kept_words_digest() -> Column:
     """SHA-256 of the words left, joined by one space, over :func:`remove_repeated_passages` rows."""
     joined = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]+", " "))
     return F.coalesce(F.sha2(joined, 256), F.col("words_sha256"))
@@ -183,11 +191,12 @@ def cut_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     ``n_chars``, where present, is set to the new length.  Documents of which
     nothing is left go.
     """
-    found = remove_repeated_passages(docs, window).where("kept_text is not null")
-    changed = found.select(F.col("doc_id").alias("_changed_id"), "kept_text")
-    joined = docs.join(changed, F.col("doc_id") == F.col("_changed_id"), "left")
-    joined = joined.where("kept_text is null or kept_text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
-    new = {"text": F.coalesce("kept_text", docs["text"])}
+    found = remove_repeated_passages(docs, window).where("kept_text is not null").dropDuplicates(TEXT_KEY)
+    changed = found.select(F.col("doc_id").alias("_changed_id"), F.col("version").alias("_version"), F.col("kept_text").alias("_kept_text"))
+    same = (docs["doc_id"] == F.col("_changed_id")) & (F.xxhash64(docs["text"].cast("binary")) == F.col("_version"))
+    joined = docs.join(changed, same, "left")
+    joined = joined.where("_kept_text is null or _kept_text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
+    new = {"text": F.coalesce("_kept_text", docs["text"])}
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.coalesce(F.length("kept_text").cast(docs.schema["n_chars"].dataType), docs["n_chars"])
+        new["n_chars"] = F.coalesce(F.length("_kept_text").cast(docs.schema["n_chars"].dataType), docs["n_chars"])
     return joined.select(*[new.get(name, docs[name]).alias(name) for name in docs.columns])

@@ -140,6 +140,18 @@ def test_repeated_passages_match_brute_force(docs, no_docs):
     assert substring_dedup.remove_repeated_passages(no_docs).count() == 0
 
 
+def test_rows_that_share_a_doc_id_are_judged_apart(spark):
+    early, late, other = f"{PASSAGE} {prose(400)}", f"{prose(5)} {PASSAGE}", prose(90)
+    rows = [(1, early), (7, late), (7, other), (7, late), (7, None), (None, late)]
+    rows = spark.createDataFrame(rows, "doc_id long, text string")
+    found = substring_dedup.remove_repeated_passages(rows).select("doc_id", "n_words", "n_removed").collect()
+    assert Counter(map(tuple, found)) == Counter([(1, 470, 0), (7, 75, 70), (7, 75, 70), (7, 90, 0), (7, 0, 0), (None, 75, 0)])
+    assert substring_dedup.cut_repeated_passages(rows).count() == 6
+    # One text of document 7 repeats an earlier document, the other stands alone.
+    near = spark.createDataFrame([(1, early), (7, early), (7, other), (None, other)], "doc_id long, text string")
+    assert {row.text for row in simhash_dedup.drop_near_duplicates(near).collect()} == {early, other}
+
+
 def test_codec_agrees_with_the_library_and_round_trips(docs, no_docs):
     ranks = bpe_codec.read_ranks("byte_bpe_multi_50k.tiktoken")
     library = tiktoken.Encoding("test", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
