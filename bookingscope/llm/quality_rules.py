@@ -36,6 +36,10 @@ TRAINING_STEPS = 150
 LEARNING_RATE = 0.5
 SMOOTHING = 1e-3
 
+# Training cuts the lines of long documents into stretches of at most this many, so its time doesn't
+# depend on the longest document.
+STRETCH_LINES = 32
+
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
 UPPER = np.zeros(256, bool)
@@ -139,8 +143,9 @@ def viterbi(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
 def train_field(documents: list[tuple[np.ndarray, int]]) -> dict[str, list]:
     """CRF weights by gradient ascent on the likelihood of (line features, label) documents.
 
-    All lines of a document share its label.  Documents of equal length are
-    processed side by side; both labels weigh the same in total.
+    All lines of a document share its label.  Long documents are cut into
+    stretches, and those of equal length are processed side by side.  Both
+    labels weigh the same in total.
     """
     state, moves = np.array(UNTRAINED["state"]), np.array(UNTRAINED["moves"])
     if len({label for _, label in documents}) < 2:
@@ -148,7 +153,9 @@ def train_field(documents: list[tuple[np.ndarray, int]]) -> dict[str, list]:
     share = np.mean([label for _, label in documents])
     groups: dict[int, list[tuple[np.ndarray, int]]] = {}
     for features, label in documents:
-        groups.setdefault(len(features), []).append((features, label))
+        for at in range(0, len(features), STRETCH_LINES):
+            stretch = features[at : at + STRETCH_LINES]
+            groups.setdefault(len(stretch), []).append((stretch, label))
     batches = [(np.stack([f for f, _ in group]), np.array([y for _, y in group])) for group in groups.values()]
     lines = sum(features.shape[0] * features.shape[1] for features, _ in batches)
     for _ in range(TRAINING_STEPS):
