@@ -19,16 +19,22 @@ from pyspark.sql import DataFrame, SparkSession
 from bookingscope.operators.enrich import ENRICHED_COLUMNS, enrich_event_log
 from bookingscope.session import fresh_dir, use_utc
 from bookingscope.sources.spend import DEFAULT_AS_OF
-from bookingscope.sources.tables import read_table
+from bookingscope.sources.tables import read_table, write_and_read
 
 LEDGER = "_runs"
 
+# What Spark reports for a ledger folder that is missing or still empty.
+NO_LEDGER = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
 
 def _ledger(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """Completed runs, or None before the first one; a ledger that can't be read is an error."""
     try:
         return spark.read.parquet(f"{table_dir}/{LEDGER}")
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in NO_LEDGER:
+            return None
+        raise
 
 
 def read_enriched_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -49,6 +55,16 @@ def enrich_schema() -> str:
     )
 
 
+def unseen_objects(landed: DataFrame, seen: DataFrame) -> DataFrame:
+    """Rows of ``landed`` whose key is not in ``seen``.
+
+    Only keys are compared by shuffle.  The new ones are written, so Spark
+    knows their size and broadcasts them to the log if they are few.
+    """
+    new = landed.select("object_key").join(seen.select("object_key"), "object_key", "left_anti").distinct()
+    return landed.join(write_and_read(new, "new-keys"), "object_key", "left_semi")
+
+
 def run_incremental_enrichment(
     landed: DataFrame,
     channel_map: DataFrame,
@@ -58,14 +74,12 @@ def run_incremental_enrichment(
 ) -> str:
     """Enrich the objects of ``landed`` that no completed run processed; return the run id.
 
-    Processed keys are read back from the table, so the anti-join is a
-    shuffle join on ``object_key`` that scales with the log.
+    Processed keys are read back from the table.
     """
     spark = landed.sparkSession
     use_utc(spark)
     if _ledger(spark, table_dir) is not None:
-        seen = read_enriched_table(spark, table_dir).select("object_key").distinct()
-        landed = landed.join(seen, "object_key", "left_anti")
+        landed = unseen_objects(landed, read_enriched_table(spark, table_dir))
     run_id = "r" + uuid.uuid4().hex  # a letter first keeps partition type inference on string
     rows = enrich_event_log(landed, channel_map, snapshots, as_of)
     rows.write.parquet(f"{table_dir}/run={run_id}")

@@ -16,7 +16,7 @@ from bookingscope.operators.timeslots import pivot_weekday_hours
 from bookingscope.session import fresh_dir, use_utc
 from bookingscope.sources.raw_log import read_raw_log
 from bookingscope.sources.spend import DEFAULT_AS_OF
-from bookingscope.sources.tables import read_table, spread_width
+from bookingscope.sources.tables import read_table
 from bookingscope.streaming import jobs
 
 LANDED_COLUMNS = ["object_key", "ingest_date", "wrapped", "document"]
@@ -27,15 +27,11 @@ def stream_table(
     base_dir: str,
     name: str,
     max_files_per_trigger: int | None = None,
-    spread: bool = False,
 ) -> DataFrame:
     """A file stream over the table ``<base_dir>/<name>.parquet``, with its stored schema.
 
     A table stored as a single file is streamed through its folder with a
-    file-name filter, since a file stream watches folders.  With ``spread``,
-    a table that scans as fewer splits than cores has each micro-batch
-    spread round-robin before the JSON work, as the batch load does; a table
-    already held in many files streams as it is, without the extra shuffle.
+    file-name filter, since a file stream watches folders.
     """
     folder = base_dir.rstrip("/")
     path = f"{folder}/{name}.parquet"
@@ -44,16 +40,13 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if os.path.isfile(path):
-        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
-    else:
-        stream = reader.parquet(path)
-    width = spread_width(stored) if spread else None
-    return stream.repartition(width) if width else stream
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(path)
 
 
 def _stored_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The stored event log as a stream, spread before parsing when it scans narrow."""
-    return stream_table(spark, base_dir, "landed_events", spread=True)
+    """The stored event log as a stream."""
+    return stream_table(spark, base_dir, "landed_events")
 
 
 def _paths(spark: SparkSession, name: str, output: str | None, checkpoint: str | None):

@@ -43,11 +43,13 @@ def import_legacy_export(export: DataFrame, keep: Sequence[str] = ()) -> DataFra
     """Typed booking rows from export rows; invalid text becomes null.
 
     ``host_names`` reads the membership text faithfully, whether it is
-    Python list text or JSON.  Columns named in ``keep`` pass through.
+    Python list text or JSON.  ``row_index`` is null for exports without an
+    index column.  Columns named in ``keep`` pass through.
     """
+    index = F.col("export_row") if "export_row" in export.columns else F.lit(None).cast("string")
     start_ts = parse_iso_timestamp(F.col("payload_scheduled_event_start_time"))
     return export.select(
-        F.col("export_row").try_cast("bigint").alias("row_index"),
+        index.try_cast("bigint").alias("row_index"),
         F.try_to_date(F.col("created_at"), "yyyy-MM-dd").alias("created_day"),
         F.col("channel"),
         F.col("payload_scheduled_event_uri").alias("booking_id"),

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 from bookingscope.session import fresh_dir
 
+# Session setting: the number of partitions over which documents are spread before parsing.
+PARSE_PARTITIONS = "spark.bookingscope.parsePartitions"
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet``."""
@@ -26,30 +28,13 @@ def write_and_read(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def spread_width(rows: DataFrame) -> int | None:
-    """Partitions to spread ``rows`` over before parsing, or None to keep the scan's splits.
-
-    Rows are spread over the cluster's cores when a batch scan of them
-    yields fewer splits than cores.  Remote sessions expose neither number,
-    so their scans are left as they are.
-    """
-    try:
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        splits = rows.rdd.getNumPartitions()
-    except PySparkNotImplementedError:
-        return None
-    return cores if splits < cores else None
-
-
 def spread_for_parsing(rows: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan yields fewer splits than cores.
+    """Spread rows over ``PARSE_PARTITIONS`` partitions, if the session sets it, before JSON is parsed.
 
-    Checking and parsing JSON is the costly part of loading the log.  A
-    table held in a few large row groups would otherwise be parsed by a few
-    tasks.  A large table already scans as many splits and is left as it is.
-    Streams decide once, from their stored table (see ``stream_table``).
+    Checking and parsing JSON is the costly part of loading the log.  A log
+    held in a few large row groups is parsed by as few tasks, so there a
+    shuffle of the documents pays off.  Without the setting each split is
+    parsed where it is read.  Streams follow the same setting.
     """
-    if rows.isStreaming:
-        return rows
-    width = spread_width(rows)
-    return rows.repartition(width) if width else rows
+    width = rows.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return rows.repartition(int(width)) if width else rows

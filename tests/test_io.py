@@ -114,7 +114,7 @@ def test_enriched_export_reads_back_into_the_same_reports(spark, tmp_folder):
     csv = log_jobs.export_enriched_events(spark, base, f"{tmp_folder}/csv", fmt="csv")
     assert {"created_at", "payload.uri", "payload.scheduled_event.event_memberships", "raw_body",
             "channel", "date", "spend"} <= set(csv.columns)
-    rows = import_legacy_export(read_export_csv(spark, f"{tmp_folder}/csv").withColumn("export_row", F.lit("0")))
+    rows = import_legacy_export(read_export_csv(spark, f"{tmp_folder}/csv"))
     direct = {r["channel"]: (r["total_bookings"], r["total_spend"])
               for r in channel_reports.cost_per_booking(spark, base).collect()}
     again = {r["channel"]: (r["total_bookings"], r["total_spend"]) for r in ch.cost_per_booking(rows).collect()}
@@ -154,3 +154,16 @@ def test_enrich_from_storage(spark, tmp_folder):
     rows = enrich_from_storage(spark, f"{tmp_folder}/log", f"{tmp_folder}/spend", cmap).collect()
     assert len(rows) == 8
     assert sorted(float(r["spend"]) for r in rows if r["spend"] is not None) == [80.0, 100.0, 100.0, 100.0]
+
+
+def test_export_keeps_every_field_when_names_collide(spark, tmp_folder):
+    from tests.fixtures import write_tables
+    from bookingscope.plans import log_jobs
+
+    # Made up: fields that differ in case only, or are named like the joined columns.
+    document = json.dumps({"event": "invitee.created", "Event": "other", "channel": "own", "a.b": 1, "a": {"b": 2}})
+    base = write_tables(spark, f"{tmp_folder}/tables", extra_landed=[("events/zz.json", dt.datetime(2024, 1, 9), document)])
+    rows = log_jobs.export_enriched_events(spark, base, f"{tmp_folder}/out")
+    (row,) = [row.asDict() for row in rows.collect() if row["Event_2"] == "other"]
+    assert row["event"] == "invitee.created" and row["channel_2"] == "own"
+    assert {row["a.b"], row["a.b_2"]} == {"1", "2"}

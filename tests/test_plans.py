@@ -2,10 +2,13 @@
 
 import os
 
+import pytest
+
 from bookingscope.plans import channel_reports as ch
 from bookingscope.plans import host_reports as hs
 from bookingscope.plans import legacy_reports as lg
 from bookingscope.plans import slot_reports as sl
+from bookingscope.sources.tables import PARSE_PARTITIONS
 
 
 def _plan(df):
@@ -45,11 +48,24 @@ def test_distinct_counts_combine_map_side_before_the_shuffle(spark, data_dir):
     assert partial.startswith("+- HashAggregate(keys=[booking_date") and "booking_id" in partial
 
 
-def test_stored_log_stream_spreads_before_the_parse(spark, data_dir, tmp_folder):
+@pytest.fixture()
+def spread_wide(spark):
+    spark.conf.set(PARSE_PARTITIONS, "8")
+    yield
+    spark.conf.unset(PARSE_PARTITIONS)
+
+
+def test_log_is_parsed_where_it_is_read_by_default(spark, data_dir):
+    from bookingscope.plans import log_jobs
+
+    assert "RoundRobinPartitioning" not in _plan(log_jobs.quarantine_bad_documents(spark, os.path.join(data_dir, "sf0.01")))
+
+
+def test_stored_log_stream_spreads_before_the_parse(spark, data_dir, tmp_folder, spread_wide):
     from bookingscope.plans.stream_jobs import stream_table
     from bookingscope.streaming import jobs
 
-    landed = stream_table(spark, os.path.join(data_dir, "sf0.01"), "landed_events", spread=True)
+    landed = stream_table(spark, os.path.join(data_dir, "sf0.01"), "landed_events")
     query = jobs.start_complete(
         jobs.event_type_counts_stream(landed), f"{tmp_folder}/out", f"{tmp_folder}/cp"
     )
@@ -63,7 +79,7 @@ def test_stored_log_stream_spreads_before_the_parse(spark, data_dir, tmp_folder)
     assert "StartsWith(object_key" in scan
 
 
-def test_quarantine_checks_each_document_once_after_the_spread(spark, data_dir):
+def test_quarantine_checks_each_document_once_after_the_spread(spark, data_dir, spread_wide):
     from bookingscope.plans import log_jobs
 
     plan = _plan(log_jobs.quarantine_bad_documents(spark, os.path.join(data_dir, "sf0.01")))
@@ -72,3 +88,15 @@ def test_quarantine_checks_each_document_once_after_the_spread(spark, data_dir):
     check = next(i for i, line in enumerate(lines) if "Generate inline" in line)
     assert check < spread
     assert plan.count("parseJson") == 1
+
+
+def test_unseen_objects_are_found_without_shuffling_documents(spark, data_dir):
+    from bookingscope.plans.incremental import unseen_objects
+    from bookingscope.sources.tables import read_table
+
+    landed = read_table(spark, os.path.join(data_dir, "sf0.01"), "landed_events")
+    seen = landed.where("object_key like '%1.json'")
+    found = unseen_objects(landed, seen)
+    plan = _plan(found)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert found.count() == landed.where("object_key not like '%1.json'").count()
