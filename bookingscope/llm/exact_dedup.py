@@ -69,7 +69,18 @@ def group_copies(docs: DataFrame, max_frequent: int = MAX_FREQUENT) -> DataFrame
     )
 
 
+def _copy_key(doc_id: str, digest: Column) -> Column:
+    """Text digest and doc_id as one value that is never null, so rows without a doc_id match too."""
+    return F.concat_ws(":", digest, F.col(doc_id).cast("string"))
+
+
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents that :func:`group_copies` keeps, with their columns unchanged."""
-    kept = group_copies(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One document of each text, with its columns unchanged.
+
+    It is the one that :func:`group_copies` keeps.  Where several rows share
+    its doc_id and text, any one of them stays.  A text that only rows without
+    a doc_id hold stays once as well.
+    """
+    kept = group_copies(docs).where("kept").select(_copy_key("doc_id", F.col("text_sha256")).alias("_copy")).distinct()
+    keyed = docs.withColumn("_copy", _copy_key("doc_id", text_digest(F.col("text"))))
+    return keyed.join(kept, "_copy", "left_semi").dropDuplicates(["_copy"]).select(docs.columns)

@@ -83,6 +83,14 @@ def test_exact_copies_keep_the_largest_id(docs, no_docs):
     assert exact_dedup.group_copies(no_docs).count() == 0
 
 
+def test_one_row_of_each_text_stays(spark):
+    # Document 5 was loaded twice and has a second text, of which document 9 holds a copy.
+    rows = [(5, "a"), (5, "a"), (2, "a"), (5, "b"), (9, "b"), (None, "b"), (None, "c"), (None, "c"), (3, None), (3, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = [(row.doc_id, row.text or "") for row in exact_dedup.drop_copies(table).collect()]
+    assert Counter(found) == Counter([(5, "a"), (9, "b"), (None, "c"), (3, "")])
+
+
 @pytest.mark.parametrize("distance", [1, 2, 3])
 @pytest.mark.parametrize("crowded", [3, 1000])
 def test_near_fingerprints_are_connected(spark, distance, crowded):
