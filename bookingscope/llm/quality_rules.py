@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -209,6 +210,22 @@ def train_from_labels(docs: DataFrame, labels: DataFrame, training_docs: int = T
     return train_field([(lines.astype(float), label) for lines, label in documents if len(lines)])
 
 
+def _verdicts(texts: list[bytes | None], field: dict[str, list], powers: tuple[Powers, Powers]) -> list[tuple]:
+    """Per text: the base counts, whether the base rules fail, the share of words in content lines, and whether it stays."""
+    state, moves = np.array(field["state"]), np.array(field["moves"])
+    rows = []
+    for text in texts:
+        features, words_in, counts = line_features(text or b"", powers)
+        n_words = counts["n_words"]
+        failed = n_words < LEAST_WORDS or 100 * counts["n_repeat_words"] > MOST_REPEATED_PERCENT * n_words
+        share = 0.0
+        if n_words:
+            scores = np.stack([np.zeros(len(features)), features @ state], axis=1)
+            share = float(words_in[viterbi(scores, moves)].sum() / n_words)
+        rows.append((*counts.values(), failed, share, not failed and share >= CONTENT_SHARE))
+    return rows
+
+
 def judge_quality(docs: DataFrame, field: dict[str, list]) -> DataFrame:
     """One row per document with the base counts, ``base_failed``, ``content_share`` and ``kept``.
 
@@ -216,21 +233,11 @@ def judge_quality(docs: DataFrame, field: dict[str, list]) -> DataFrame:
     words, so they fail the base rules.  A line counts as repeated
     (``n_dup_lines``) if it holds a word and equals an earlier line exactly.
     """
-    state, moves = np.array(field["state"]), np.array(field["moves"])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers(BYTE_BASE), Powers(WORD_BASE)
         for batch in batches:
-            rows = []
-            for text in batch.column(1).to_pylist():
-                features, words_in, counts = line_features(text or b"", powers)
-                n_words = counts["n_words"]
-                failed = n_words < LEAST_WORDS or 100 * counts["n_repeat_words"] > MOST_REPEATED_PERCENT * n_words
-                share = 0.0
-                if n_words:
-                    scores = np.stack([np.zeros(len(features)), features @ state], axis=1)
-                    share = float(words_in[viterbi(scores, moves)].sum() / n_words)
-                rows.append((*counts.values(), failed, share, not failed and share >= CONTENT_SHARE))
+            rows = _verdicts(batch.column(1).to_pylist(), field, powers)
             if rows:
                 types = [pa.int64()] * 5 + [pa.bool_(), pa.float64(), pa.bool_()]
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
@@ -245,6 +252,18 @@ def judge_quality(docs: DataFrame, field: dict[str, list]) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that :func:`judge_quality` keeps, with their columns unchanged."""
-    kept = judge_quality(docs, train_from_labels(docs, labels)).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The documents that :func:`judge_quality` keeps, with their columns unchanged.
+
+    Each row is judged by its own text, whether its doc_id is missing or
+    shared with other rows.
+    """
+    field = train_from_labels(docs, labels)
+
+    @F.pandas_udf("boolean")
+    def stays(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        powers = Powers(BYTE_BASE), Powers(WORD_BASE)
+        for texts in batches:
+            yield pd.Series([row[-1] for row in _verdicts(texts.tolist(), field, powers)], dtype=bool)
+
+    small_batches(docs.sparkSession)
+    return docs.where(stays(F.col("text").cast("binary")))

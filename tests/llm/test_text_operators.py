@@ -216,6 +216,15 @@ def test_quality_counts_and_verdict(spark, docs, no_docs):
     assert quality_rules.judge_quality(no_docs, field).count() == 0
 
 
+def test_good_documents_without_a_doc_id_stay(spark):
+    good, other, poor = prose(120), prose(120), "a b c\n" * 40
+    table = spark.createDataFrame([(None, good), (None, poor), (4, other), (4, poor)], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    judged = quality_rules.drop_low_quality(table, labels)
+    assert Counter(map(tuple, judged.collect())) == Counter([(None, good), (4, other)])
+    assert Counter(map(tuple, exact_dedup.drop_copies(judged).collect())) == Counter([(None, good), (4, other)])
+
+
 def test_viterbi_finds_the_best_sequence():
     from itertools import product
 
