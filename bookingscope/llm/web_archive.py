@@ -48,11 +48,15 @@ RECORD_COLUMNS = (
 
 
 def http_parts(block: bytes) -> tuple[bytes, bytes]:
-    """Header, with its blank line, and payload of an HTTP response; other blocks are all payload."""
+    """Header, with its blank line, and payload of an HTTP response; other blocks are all payload.
+
+    Lines may end in CR LF or in a bare LF, as old servers sent both.
+    """
     if not block.startswith(b"HTTP/"):
         return b"", block
-    header, blank, payload = block.partition(b"\r\n\r\n")
-    return header + blank, payload
+    blank = re.search(rb"\n\r?\n", block)
+    end = blank.end() if blank else len(block)
+    return block[:end], block[end:]
 
 
 def payload_digest(payload: bytes) -> str:
@@ -113,7 +117,7 @@ def read_arc(archives: DataFrame) -> DataFrame:
                 rows = []
                 for position, fields, block in arc_records(content.as_py()):
                     header, payload = http_parts(block)
-                    ranked = re.search(rb"\r\nX-Archive-Rank: (-?\d+)\r\n", header)
+                    ranked = re.search(rb"\nX-Archive-Rank: (-?\d+)\r?\n", header)
                     rank = int(ranked[1]) if ranked else int(sha1(f"{path}@{position}".encode()).hexdigest()[:15], 16)
                     rows.append(
                         (path, position, rank, fields["url"], fields["ip"], iso_date(fields["date"]))

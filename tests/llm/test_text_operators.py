@@ -338,3 +338,20 @@ def test_arc_files_become_warc_files(spark, tmp_folder):
     assert rows[5].url == "http://a/b c" and rows[5].payload_digest == rows[4].payload_digest == web_archive.payload_digest(odd)
     with pytest.raises(ValueError, match="cut off"):
         list(web_archive.arc_records(one[:-5]))
+
+
+def test_headers_with_bare_line_feeds_end_at_the_blank_line(spark, tmp_folder):
+    def record(url, block):
+        return f"{url} 1.1.1.1 20200102030405 text/html {len(block)}\n".encode() + block + b"\n"
+
+    about = b"1 0 Test\nURL IP-address Archive-date Content-type Archive-length\n"
+    content = f"filedesc://a 0.0.0.0 20200101 text/plain {len(about)}\n".encode() + about + b"\n"
+    # Made-up pages; the second has a blank line of the other kind in its payload.
+    pages = {1: b"<p>one", 2: b"<p>two\r\n\r\n<p>more"}
+    for rank, page in pages.items():
+        content += record(f"http://{rank}", b"HTTP/1.0 200 OK\nX-Archive-Rank: %d\n\n" % rank + page)
+    archives = spark.createDataFrame([("a", content)], "path string, content binary")
+    rows = {row["rank"]: row for row in web_archive.convert_archives(archives, f"{tmp_folder}/warc").collect()}
+    assert {rank: (row.record_type, row.payload_bytes, row.payload_digest) for rank, row in rows.items()} == {
+        rank: ("response", len(page), web_archive.payload_digest(page)) for rank, page in pages.items()
+    }
