@@ -61,7 +61,7 @@ def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
     ``height`` counts the steps from the leaf.  Round ``k`` joins each path
     with the ancestors ``2**k`` steps up, so long conversations take few
     rounds.  Replies to a missing message start a tree of their own; replies
-    in a circle have no root and give no path.
+    in a circle have no root and give no path.  ``tree_id`` must not be null.
     """
     nodes = messages.select("tree_id", "node_id", "parent_id")
     parents = nodes.select("tree_id", F.col("node_id").alias("parent_id"))
@@ -104,10 +104,12 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``text`` and ``score``; other columns are left out.  ``loss_spans`` lists
     (start, length) in characters of ``formatted``, in order.  Null roles and
     texts are empty, and a null score counts as 0.  Of repeated node ids in a
-    tree, one row counts.
+    tree, one row counts.  Messages without a tree_id form one tree.
     """
     fields = F.struct("parent_id", "role", "text", "score")
-    messages = messages.groupBy("tree_id", "node_id").agg(F.min(fields).alias("m")).select("tree_id", "node_id", "m.*")
+    messages = messages.groupBy("tree_id", "node_id").agg(F.min(fields).alias("m"))
+    # Joins never match a null, but they do match structs that hold one.
+    messages = messages.select(F.struct("tree_id").alias("tree_id"), "node_id", "m.*")
     messages = staged(messages, "messages")
     role, text = F.coalesce("role", F.lit("")), escape(F.coalesce("text", F.lit("")))
     start = F.concat(F.lit(TURN_START), F.regexp_replace(escape(role), ":", r"\\:"), F.lit(": "))
@@ -120,7 +122,7 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     turns = turns.select("tree_id", "branch", F.struct((-F.col("height")).alias("n"), "written", span.alias("span")).alias("turn"))
     parts = turns.groupBy("tree_id", "branch").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     return parts.select(
-        "tree_id",
+        "tree_id.tree_id",
         "branch",
         F.array_join("turns.written", "").alias("formatted"),
         F.filter("turns.span", lambda s: s.isNotNull()).alias("loss_spans"),

@@ -305,6 +305,18 @@ def test_conversations_read_back_exactly(spark):
     assert chat_format.conversation_digests(turns.limit(0)).count() == 0
 
 
+def test_turns_without_a_conversation_id_are_one_conversation(spark):
+    # Made-up turns.
+    rows = [(None, 1, "user", "a"), (None, 2, "assistant", "b"), (None, 3, "user", "c"), (0, 1, "user", "d")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    written = chat_format.format_conversations(chat_format.chains(turns)).collect()
+    assert {row.tree_id: row.formatted for row in written} == {
+        None: "### user: a</turn>\n### assistant: b</turn>\n### user: c</turn>\n",
+        0: "### user: d</turn>\n",
+    }
+    assert {row.conv_id: row.n_turns for row in chat_format.conversation_digests(turns).collect()} == {None: 3, 0: 1}
+
+
 def test_best_branch_of_a_reply_tree(spark):
     # Tree 1: 1 -> 2 -> 4 and 1 -> 3, where 3 scores highest.  Tree 2 is a circle with a tail.
     rows = [(1, 1, None, 0.0), (1, 2, 1, 1.0), (1, 3, 1, 5.0), (1, 4, 2, 1.0), (2, 1, 2, 0.0), (2, 2, 1, 0.0), (2, 3, 1, 0.0), (3, 8, 7, None)]
