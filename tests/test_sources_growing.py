@@ -24,6 +24,21 @@ def test_event_files_in_hidden_folders_are_read_once(spark, tmp_folder):
         assert sorted(row.object_key for row in read(spark, tmp_folder).collect()) == expected
 
 
+def test_hidden_event_files_are_read_at_any_depth(spark, tmp_folder):
+    deep = "events/1/2/3/4/5/6/7/_x/y/.z"
+    keys = ["events/_a.json", "events/.b.json", "events/_c=1.json", "events/_d=1/e.json", "events/_metadata.json", f"{deep}/f.json", f"{deep}/_g.json"]
+    for key in [*keys, "events/_h.txt", "events/i.json"]:
+        os.makedirs(os.path.dirname(f"{tmp_folder}/{key}"), exist_ok=True)
+        with open(f"{tmp_folder}/{key}", "w") as file:
+            file.write(f'{{\n"key": "{key}"}}')
+    expected = sorted([*keys, "events/i.json"])
+    read = sorted(read_event_files(spark, tmp_folder).collect())
+    assert [row.object_key for row in read] == expected
+    assert [row.document for row in read] == [f'{{\n"key": "{key}"}}' for key in expected]
+    listed = sorted(list_event_files(spark, tmp_folder).collect())
+    assert [(row.object_key, row.last_modified) for row in listed] == [(row.object_key, row.last_modified) for row in read]
+
+
 def test_both_spend_file_shapes_give_the_same_rows(spark, tmp_folder):
     shapes = {
         "records": '\n[{"date": "2024-01-01", "channel": "a", "spend": 1.5}, {"date": "2024-01-02", "channel": "b", "spend": null}]',
