@@ -12,6 +12,7 @@ from bookingscope.llm import (
     bpe_codec,
     exact_dedup,
     language_id,
+    minhash_dedup,
     quality_rules,
     sequence_packing,
     simhash_dedup,
@@ -37,6 +38,11 @@ def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return simhash_dedup.near_duplicate_groups(read_table(spark, base_dir, "documents"))
 
 
+def group_by_shared_shingles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Near-duplicate group of each document, by the word pairs that documents share."""
+    return minhash_dedup.near_duplicate_groups(read_table(spark, base_dir, "documents"), shingle_words=2)
+
+
 def encode_and_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids and of the bytes decoded from them."""
     return bpe_codec.round_trip_digests(read_table(spark, base_dir, "documents"), bpe_codec.read_ranks(CODEC_RANKS))
