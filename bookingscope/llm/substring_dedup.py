@@ -35,10 +35,12 @@ from bookingscope.llm.words import Powers, BYTE_BASE, WORD_BASE, sequence_digest
 WINDOW = 50
 PREFIX = 8
 
-# Prefixes that may hold more than this share of all suffixes are lengthened.
-LARGE_SHARE = 1 / 1000
+# Suffixes that one task reads at once.  Prefixes that may hold more are lengthened, within
+# these limits on their share of all suffixes.
+ROWS_AT_ONCE = 5_000_000
+LARGE_SHARE, SMALLEST_SHARE = 1 / 1000, 1 / 10_000
 
-# A node below a lengthened prefix is read in up to this many shares.
+# A node below a lengthened prefix is read in at least this many shares.
 SHARES = 64
 
 # One text: its document and a hash of the text, as a doc_id may occur with several texts.
@@ -99,18 +101,17 @@ def _suffixes(suspects: DataFrame, window: int, prefix: int) -> DataFrame:
 
 def _repeated(suffixes: DataFrame) -> DataFrame:
     """(doc_id, version, at) of the suffixes that meet an earlier document's in a deep node."""
-    named = suffixes.stat.freqItems(["prefix"], LARGE_SHARE).select(F.explode("prefix_freqItems").alias("prefix"))
-    large = staged(named.withColumn("large", F.lit(True)), "large-prefixes")  # at most 1 / LARGE_SHARE rows
-    share = F.when(F.col("large"), F.pmod(F.xxhash64("doc_id"), F.lit(SHARES))).otherwise(0).cast("int")
-    rows = suffixes.join(F.broadcast(large), "prefix", "left").withColumn("share", share)
+    total = suffixes.count()
+    share_of_all = min(max(ROWS_AT_ONCE / max(total, 1), SMALLEST_SHARE), LARGE_SHARE)
+    named = suffixes.stat.freqItems(["prefix"], share_of_all).first()  # at most 1 / share_of_all values
+    large = F.col("prefix").isin(named["prefix_freqItems"])
+    shares = max(SHARES, total // ROWS_AT_ONCE)
+    rows = suffixes.withColumn("share", F.when(large, F.pmod(F.xxhash64("doc_id"), F.lit(shares))).otherwise(0).cast("int"))
     # A node of a large group is read in shares.  Each share learns the node's smallest doc_id from one added row.
-    lowest = rows.where("large").groupBy("node", "share").agg(F.min("doc_id").alias("doc_id"))
-    first = lowest.groupBy("node").agg(F.min("doc_id").alias("first_id"))
-    added = lowest.join(first, "node").select("node", "share", F.col("first_id").alias("doc_id"))
-    prefix = F.when(F.col("large"), F.lit(0)).otherwise(F.col("prefix")).alias("prefix")
-    rows = rows.select(prefix, "node", "share", *TEXT_KEY, "at").unionByName(
-        added.withColumn("prefix", F.lit(0).cast("long")), allowMissingColumns=True
-    )
+    lowest = rows.where(large).groupBy("prefix", "node", "share").agg(F.min("doc_id").alias("doc_id"))
+    first = lowest.groupBy("prefix", "node").agg(F.min("doc_id").alias("first_id"))
+    added = lowest.join(first, ["prefix", "node"]).select("prefix", "node", "share", F.col("first_id").alias("doc_id"))
+    rows = rows.select("prefix", "node", "share", *TEXT_KEY, "at").unionByName(added, allowMissingColumns=True)
     subtree = Window.partitionBy("prefix", "node", "share")
     found = rows.withColumn("first_id", F.min("doc_id").over(subtree))
     return found.where("at is not null and doc_id > first_id").select(*TEXT_KEY, "at")
