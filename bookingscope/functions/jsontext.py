@@ -13,6 +13,7 @@ from __future__ import annotations
 import ast
 import json
 import sys
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -77,6 +78,17 @@ def names_of_members(members: Column) -> Column:
     return F.coalesce(F.filter(names, lambda n: n.isNotNull()), F.array().cast("array<string>"))
 
 
+def _text_of(member: Column, name: str) -> Column:
+    """The field ``name`` of a variant object if it is a string, else null."""
+    value = F.try_variant_get(member, f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(value) == F.lit("STRING"), F.try_variant_get(member, f"$.{name}", "string"))
+
+
+def _of_members(doc: Column, path: str, pick: Callable[[Column], Column]) -> Column:
+    members = F.try_variant_get(doc, path, "array<variant>")
+    return F.coalesce(F.filter(F.transform(members, pick), lambda n: n.isNotNull()), F.array().cast("array<string>"))
+
+
 def host_names_of(doc: Column, path: str) -> Column:
     """Host names from the membership array at ``path`` of a parsed document (a variant).
 
@@ -84,15 +96,12 @@ def host_names_of(doc: Column, path: str) -> Column:
     whose ``user_name`` is a string; other elements are skipped.  Empty
     when the value is absent, null or not an array.
     """
-    members = F.try_variant_get(doc, path, "array<variant>")
-    names = F.transform(
-        members,
-        lambda m: F.when(
-            F.schema_of_variant(F.try_variant_get(m, "$.user_name", "variant")) == F.lit("STRING"),
-            F.try_variant_get(m, "$.user_name", "string"),
-        ),
-    )
-    return F.coalesce(F.filter(names, lambda n: n.isNotNull()), F.array().cast("array<string>"))
+    return _of_members(doc, path, lambda m: _text_of(m, "user_name"))
+
+
+def host_users_of(doc: Column, path: str) -> Column:
+    """Accounts (``user``) of the hosts that :func:`host_names_of` names, where that is a string too."""
+    return _of_members(doc, path, lambda m: F.when(_text_of(m, "user_name").isNotNull(), _text_of(m, "user")))
 
 
 def dashboard_host_names(text: Column) -> Column:

@@ -15,16 +15,21 @@ from pyspark.sql import functions as F
 
 from bookingscope.functions.jsontext import (
     host_names_of,
+    host_users_of,
     is_json_object,
     is_valid_json,
     starts_as_object,
 )
+from bookingscope.functions.timefmt import parse_iso_timestamp
 from bookingscope.session import fresh_dir
 from bookingscope.sources.tables import spread_for_parsing
 
 EVENT_PREFIX = "events/"
 EVENT_SUFFIX = ".json"
 
+# The ``event`` of a document by which an invitee cancels.
+CANCELLATION = "invitee.canceled"
+
 # The scalar fields of an event document the reports read, declared so that
 # no schema inference pass is needed.  Memberships are read from the parsed
 # variant instead, which can tell a string user_name from any other value.
@@ -35,6 +40,12 @@ EVENT_DOCUMENT_SCHEMA = (
 )
 MEMBERSHIPS_PATH = "$.payload.scheduled_event.event_memberships"
 
+# What the reports on people and their meetings read.
+MEETING_DOCUMENT_SCHEMA = (
+    "created_at string, event string, payload struct<uri: string, email: string, scheduled_event: "
+    "struct<uri: string, event_type: string, start_time: string, end_time: string>>"
+)
+
 
 def is_event_key(key: Column) -> Column:
     """Keys under ``events/`` at any depth that end in ``.json`` (case-sensitive)."""
@@ -60,7 +71,7 @@ def retained_documents(landed: DataFrame) -> DataFrame:
     return checked.where(F.col("_valid") & starts_as_object(doc)).drop("_valid")
 
 
-def _parsed(docs: DataFrame) -> DataFrame:
+def _parsed(docs: DataFrame, schema: str = EVENT_DOCUMENT_SCHEMA) -> DataFrame:
     """Each document parsed once: as a variant (``_variant``) and as typed fields (``_doc``).
 
     Both come from ``inline`` over a one-element array.  A generator is not
@@ -76,7 +87,7 @@ def _parsed(docs: DataFrame) -> DataFrame:
             F.array(
                 F.struct(
                     F.try_parse_json(doc).alias("_variant"),
-                    F.from_json(doc, EVENT_DOCUMENT_SCHEMA).alias("_doc"),
+                    F.from_json(doc, schema).alias("_doc"),
                 )
             )
         ),
@@ -120,6 +131,30 @@ def load_events(landed: DataFrame, keep_document: bool = False) -> DataFrame:
     return _event_fields(retained, "_doc", keep_document)
 
 
+def load_meetings(landed: DataFrame) -> DataFrame:
+    """Who is invited to what, and when: one row per retained document.
+
+    Timestamps are UTC instants, null where the text can't be read.
+    ``cancels`` marks documents that cancel the invitee (``meeting_id``), and
+    ``hosts`` lists the accounts of the named hosts.
+    """
+    parsed = _parsed(spread_for_parsing(event_objects(landed)), MEETING_DOCUMENT_SCHEMA)
+    retained = parsed.where(is_json_object(F.col("document"), F.col("_variant")))
+    event = F.col("_doc.payload.scheduled_event")
+    return retained.select(
+        "object_key",
+        parse_iso_timestamp(F.col("_doc.created_at")).alias("created_ts"),
+        F.coalesce(F.col("_doc.event") == CANCELLATION, F.lit(False)).alias("cancels"),
+        F.col("_doc.payload.uri").alias("meeting_id"),
+        F.col("_doc.payload.email").alias("email"),
+        event["uri"].alias("booking_id"),
+        event["event_type"].alias("event_type"),
+        parse_iso_timestamp(event["start_time"]).alias("start_ts"),
+        parse_iso_timestamp(event["end_time"]).alias("end_ts"),
+        host_users_of(F.col("_variant"), MEMBERSHIPS_PATH).alias("hosts"),
+    )
+
+
 def quarantine_bad_documents(landed: DataFrame) -> DataFrame:
     """Event objects that cannot load as rows, with the reason.
 
