@@ -89,6 +89,11 @@ def _of_members(doc: Column, path: str, pick: Callable[[Column], Column]) -> Col
     return F.coalesce(F.filter(F.transform(members, pick), lambda n: n.isNotNull()), F.array().cast("array<string>"))
 
 
+def texts_of_members(doc: Column, path: str, name: str) -> Column:
+    """The string fields ``name`` of the objects in the array at ``path`` of a variant, in order; never null."""
+    return _of_members(doc, path, lambda m: _text_of(m, name))
+
+
 def host_names_of(doc: Column, path: str) -> Column:
     """Host names from the membership array at ``path`` of a parsed document (a variant).
 
@@ -96,7 +101,7 @@ def host_names_of(doc: Column, path: str) -> Column:
     whose ``user_name`` is a string; other elements are skipped.  Empty
     when the value is absent, null or not an array.
     """
-    return _of_members(doc, path, lambda m: _text_of(m, "user_name"))
+    return texts_of_members(doc, path, "user_name")
 
 
 def host_users_of(doc: Column, path: str) -> Column:

@@ -8,7 +8,7 @@ The log is a DataFrame of ``object_key``, ``last_modified`` and
 
 from __future__ import annotations
 
-import re
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +21,11 @@ from bookingscope.functions.jsontext import (
     starts_as_object,
 )
 from bookingscope.functions.timefmt import parse_iso_timestamp
-from bookingscope.session import fresh_dir
+from bookingscope.sources.storage import list_files, read_files
 from bookingscope.sources.tables import spread_for_parsing
 
+LOGGER = logging.getLogger(__name__)
+
 EVENT_PREFIX = "events/"
 EVENT_SUFFIX = ".json"
 
@@ -176,95 +178,24 @@ def quarantine_bad_documents(landed: DataFrame) -> DataFrame:
     )
 
 
-def _relative_key(file_path: Column, root: str) -> Column:
-    """Strip the scheme and ``root`` from a file URI, leaving the storage key."""
-    root_path = root.rstrip("/").split(":", 1)[-1]
-    return F.regexp_replace(file_path, "^.*?" + re.escape(root_path).replace("\\/", "/") + "/", "")
-
-
-def _hidden(spark: SparkSession, root: str) -> tuple[list[str], list[tuple[str, int, int]]]:
-    """What Spark passes over below ``root`` because its name starts with ``_`` or ``.``.
+def list_event_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every ``*.json`` object at any depth under ``root``, without reading contents.
 
-    Returns the folders, which Spark does read if they are named, and the
-    event files as (path, modification time in ms, length), which it never
-    reads.  Goes down until a level is empty.  Like Spark, it leaves out empty
-    files and takes names such as ``_a=b`` for visible.
+    Empty files and names that Spark takes for hidden are listed too.
     """
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    level, folders, files = root.rstrip("/"), [], []
-    store = hadoop.Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    while len(store.globStatus(hadoop.Path(level + "/*")) or []):
-        for status in store.globStatus(hadoop.Path(level + "/[_.]*")) or []:
-            path, name = status.getPath().toString(), status.getPath().getName()
-            if status.isDirectory():
-                folders.append(path)
-            elif name.endswith(EVENT_SUFFIX) and status.getLen() and not (name[0] == "_" and "=" in name):
-                files.append((path, status.getModificationTime(), status.getLen()))
-        level += "/*"
-    return folders, files
-
-
-def _copied(spark: SparkSession, paths: list[str]) -> str:
-    """Copy files to a new folder under the shared one, each named by its place in ``paths``."""
-    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
-    folder = fresh_dir(spark, "hidden-files")
-    for n, path in enumerate(paths):
-        source, target = hadoop.Path(path), hadoop.Path(f"{folder}/{n}{EVENT_SUFFIX}")
-        hadoop.FileUtil.copy(source.getFileSystem(conf), source, target.getFileSystem(conf), target, False, conf)
-    return folder
-
-
-def list_event_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every ``*.json`` object at any depth under ``root``, without reading contents."""
-    folders, hidden = _hidden(spark, root)
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*" + EVENT_SUFFIX)
-        .option("recursiveFileLookup", "true")
-        .load([root, *folders])
-        .select("path", "modificationTime", "length")
-    )
-    if hidden:
-        listed = spark.createDataFrame(hidden, "path string, modified long, length long")
-        files = files.unionByName(
-            listed.select("path", F.timestamp_millis("modified").alias("modificationTime"), "length")
-        )
-    return files.select(
-        _relative_key(F.col("path"), root).alias("object_key"),
-        F.col("modificationTime").alias("last_modified"),
-        F.col("length"),
-    )
+    files = list_files(spark, root, EVENT_SUFFIX)
+    return files.select(F.col("key").alias("object_key"), F.col("modified").alias("last_modified"), "length")
 
 
 def read_event_files(spark: SparkSession, root: str) -> DataFrame:
     """The event log read from storage: one row per ``*.json`` object under ``root``.
 
     Each object is read whole, so pretty-printed documents need no special
-    handling.  The result has the columns of a stored log table.  Files whose
-    own name starts with ``_`` or ``.`` are read from copies under the shared
-    folder, as Spark doesn't read such names.
+    handling.  The result has the columns of a stored log table; an empty
+    file has an empty document.  The number of files found is logged.
     """
-    folders, hidden = _hidden(spark, root)
-    texts = (
-        spark.read.option("pathGlobFilter", "*" + EVENT_SUFFIX)
-        .option("recursiveFileLookup", "true")
-        .text([root, *folders], wholetext=True)
-    )
-    log = texts.select(
-        _relative_key(F.col("_metadata.file_path"), root).alias("object_key"),
-        F.col("_metadata.file_modification_time").alias("last_modified"),
-        F.col("value").alias("document"),
-    )
-    if not hidden:
-        return log
-    copies = spark.read.text(_copied(spark, [path for path, _, _ in hidden]), wholetext=True)
-    copies = copies.select(F.col("_metadata.file_name").alias("name"), F.col("value").alias("document"))
-    origins = [(f"{n}{EVENT_SUFFIX}", path, modified) for n, (path, modified, _) in enumerate(hidden)]
-    origins = spark.createDataFrame(origins, "name string, path string, modified long")
-    return log.unionByName(
-        copies.join(origins, "name").select(
-            _relative_key(F.col("path"), root).alias("object_key"),
-            F.timestamp_millis("modified").alias("last_modified"),
-            "document",
-        )
+    files = list_files(spark, root, EVENT_SUFFIX)
+    LOGGER.info("%d event files under %s", files.count(), root)
+    return read_files(files, root).select(
+        F.col("key").alias("object_key"), F.col("modified").alias("last_modified"), F.col("content").cast("string").alias("document")
     )

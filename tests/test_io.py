@@ -167,3 +167,22 @@ def test_export_keeps_every_field_when_names_collide(spark, tmp_folder):
     (row,) = [row.asDict() for row in rows.collect() if row["Event_2"] == "other"]
     assert row["event"] == "invitee.created" and row["channel_2"] == "own"
     assert {row["a.b"], row["a.b_2"]} == {"1", "2"}
+
+
+def test_csv_export_returns_every_value_as_it_was(spark, tmp_folder):
+    from tests.fixtures import write_tables
+    from bookingscope.plans import log_jobs
+
+    # Names made up to break a careless CSV writer.
+    names = [" lead", "trail ", " ", 'q"uo"te', "a,b", "back\\slash\\", "line\nbreak", "cr\rlf\r\n", "\ttab", "é日本", "\\\"", "#x", "null"]
+    extra = []
+    for n, name in enumerate(names):
+        answers = [{"question": "q", "answer": name}, {"answer": 5}, "text", {"answer": ""}]
+        document = {"created_at": "2024-01-01T10:00:00Z", "payload": {"uri": f"m{n:02d}", "name": name, "questions_and_answers": answers}}
+        extra.append((f"events/x{n:02d}.json", dt.datetime(2024, 1, 9), json.dumps(document)))
+    base = write_tables(spark, f"{tmp_folder}/tables", extra_landed=extra)
+    rows = log_jobs.reload_enriched_export(spark, base, f"{tmp_folder}/csv")
+    assert rows.count() == 8 + len(names)
+    found = rows.where("invitee_name is not null").orderBy("meeting_id").collect()
+    assert [row.invitee_name for row in found] == names
+    assert [row.answers for row in found] == [[name, ""] for name in names]

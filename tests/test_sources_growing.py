@@ -7,9 +7,9 @@ import shutil
 import pytest
 
 from bookingscope.plans import host_reports, log_jobs, suite
-from bookingscope.sources.event_log import list_event_files, read_event_files
+from bookingscope.sources.event_log import list_event_files, quarantine_bad_documents, read_event_files
 from bookingscope.sources.raw_log import by_arrival_day
-from bookingscope.sources.spend import read_spend_file, snapshot_date
+from bookingscope.sources.spend import read_spend_file, read_spend_files, snapshot_date
 
 AS_OF = dt.datetime(2024, 7, 2, 12)
 
@@ -39,6 +39,62 @@ def test_hidden_event_files_are_read_at_any_depth(spark, tmp_folder):
     assert [(row.object_key, row.last_modified) for row in listed] == [(row.object_key, row.last_modified) for row in read]
 
 
+def test_event_files_keep_their_names_and_empty_ones_are_reported(spark, tmp_folder):
+    root = f"{tmp_folder}/My Logs {{1}}"
+    documents = {
+        "events/c d.json": "{}",
+        "events/_g{1}/b.json": '{"a": 1}',
+        "events/100%25 +é*[x]?.json": "not json",
+        "events/deep/er/than/three/levels/e.json": "\n[1]\n",
+        "events/empty.json": "",
+        "archive/a.json": "{}",
+    }
+    for key, document in documents.items():
+        os.makedirs(os.path.dirname(f"{root}/{key}"), exist_ok=True)
+        with open(f"{root}/{key}", "w", encoding="utf-8") as file:
+            file.write(document)
+    for path in (root, f"{root}/", f"file:{root}", f"file://{root}"):
+        read = {row.object_key: row.document for row in read_event_files(spark, path).collect()}
+        assert read == documents
+    assert sorted(row.object_key for row in list_event_files(spark, root).collect()) == sorted(documents)
+    found = dict(quarantine_bad_documents(read_event_files(spark, root)).select("object_key", "reason").collect())
+    assert found == {"events/100%25 +é*[x]?.json": "not_json", "events/deep/er/than/three/levels/e.json": "not_object", "events/empty.json": "not_json"}
+    assert log_jobs.load_event_files(spark, root).count() == 5
+    with pytest.raises(Exception, match="nowhere"):
+        read_event_files(spark, f"{root}/nowhere")
+
+
+# Made-up spend files that are broken in one way each.
+BROKEN_SPEND = {
+    "unequal arrays": '{"date": ["2024-01-01"], "channel": ["a", "b"], "spend": [1]}',
+    "other field": '[{"day": "2024-01-01", "channel": "a", "spend": 1}]',
+    "missing field": '[{"date": "2024-01-01", "channel": "a"}]',
+    "unreadable amount": '[{"date": "2024-01-01", "channel": "a", "spend": "n/a"}]',
+    "half a cent": '[{"date": "2024-01-01", "channel": "a", "spend": 1.005}]',
+    "not a number": '[{"date": "2024-01-01", "channel": "a", "spend": NaN}]',
+    "unreadable date": '[{"date": "soon", "channel": "a", "spend": 1}]',
+    "truncated": '[{"date": "2024-01-01"',
+    "empty": "",
+}
+
+
+@pytest.mark.parametrize("fault", BROKEN_SPEND)
+def test_a_broken_spend_file_is_named(spark, tmp_folder, fault):
+    for name, text in (("spend_data_2024-01-02.json", "[]"), ("spend_data_2024-01-03.json", BROKEN_SPEND[fault])):
+        with open(f"{tmp_folder}/{name}", "w") as file:
+            file.write(text)
+    with pytest.raises(Exception, match="spend_data_2024-01-03.json"):
+        read_spend_files(spark, tmp_folder).collect()
+
+
+def test_spend_amounts_are_exact(spark, tmp_folder):
+    with open(f"{tmp_folder}/spend_data_2024-01-02.json", "w") as file:
+        file.write('{"date": [null, "2024-01-01"], "channel": [null, " A "], "spend": [null, 1234567890123456.78]}')
+    rows = sorted(read_spend_files(spark, tmp_folder).collect(), key=lambda row: row.date is None)
+    assert (rows[0].channel, str(rows[0].spend)) == (" A ", "1234567890123456.78")
+    assert tuple(rows[1]) == (dt.date(2024, 1, 2), None, None, None)
+
+
 def test_both_spend_file_shapes_give_the_same_rows(spark, tmp_folder):
     shapes = {
         "records": '\n[{"date": "2024-01-01", "channel": "a", "spend": 1.5}, {"date": "2024-01-02", "channel": "b", "spend": null}]',
