@@ -6,12 +6,16 @@ strings, but it stops after the first value and ignores what follows.  Two
 token scans close that gap: a single JSON value ``v`` is the only text for
 which ``[v]`` is an array of one element and ``[v,0]`` an array of two.  If
 anything follows the first value, one of the two scans fails or ends early.
+
+The JVM's parser also refuses very long numbers and very deep nesting.  Where
+that matters, :func:`is_json_beyond_limits` reads the refused texts again.
 """
 
 from __future__ import annotations
 
 import ast
 import json
+import re
 import sys
 from collections.abc import Callable
 
@@ -39,6 +43,68 @@ def is_valid_json(text: Column, parsed: Column | None = None) -> Column:
     return F.coalesce(parsed.isNotNull() & (one == 1) & (two == 2), F.lit(False))
 
 
+# One token after any white space: a mark, a string, or a number or literal.
+JSON_TOKEN = re.compile(
+    r"[ \t\r\n]*+(?:([\[\]{},:])"
+    r'|("(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+")'
+    r"|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null))"
+)
+
+
+def is_one_json_value(text: str) -> bool:
+    """True when ``text`` is exactly one RFC 8259 value without repeated keys, however deep or long it is."""
+    opened: list[set[str] | None] = []  # the keys so far of each open object, None for an open array
+    expected, at = "value", 0
+    while found := JSON_TOKEN.match(text, at):
+        (mark, string, scalar), at = found.groups(), found.end()
+        if expected in ("value", "first value"):
+            if mark == "[":
+                opened.append(None)
+                expected = "first value"
+            elif mark == "{":
+                opened.append(set())
+                expected = "first key"
+            elif string or scalar:
+                expected = "next"
+            elif mark == "]" and expected == "first value":
+                opened.pop()
+                expected = "next"
+            else:
+                return False
+        elif expected in ("key", "first key"):
+            if string:
+                key = json.loads(string)
+                if key in opened[-1]:
+                    return False
+                opened[-1].add(key)
+                expected = "colon"
+            elif mark == "}" and expected == "first key":
+                opened.pop()
+                expected = "next"
+            else:
+                return False
+        elif expected == "colon":
+            if mark != ":":
+                return False
+            expected = "value"
+        elif opened and mark == ",":
+            expected = "value" if opened[-1] is None else "key"
+        elif opened and mark == ("]" if opened[-1] is None else "}"):
+            opened.pop()
+        else:
+            return False
+    return expected == "next" and not opened and not text[at:].strip(" \t\r\n")
+
+
+@F.pandas_udf(T.BooleanType())
+def is_json_beyond_limits(text: pd.Series) -> pd.Series:
+    """True for JSON of any depth and length; null text gives false.
+
+    Meant for the few texts that :func:`is_valid_json` refuses.  Pass null for the others.
+    """
+    return text.map(lambda found: found is not None and is_one_json_value(found)).astype(bool)
+
+
 def starts_as_object(text: Column) -> Column:
     """True when ``text`` opens with ``{`` after JSON whitespace; never null.
 
@@ -57,8 +123,8 @@ def is_json_array(text: Column, parsed: Column | None = None) -> Column:
     return F.coalesce(text.rlike(_ARRAY_START), F.lit(False)) & is_valid_json(text, parsed)
 
 
-def stored_document(body: Column) -> Column:
-    """The text stored for one webhook body.
+def stored_document(body: Column, valid: Column | None = None) -> Column:
+    """The text stored for one webhook body; ``valid`` may pass whether it is JSON.
 
     A valid body is kept with raw CR and LF turned into spaces; in valid JSON
     they can only be whitespace, so the value is unchanged and the document
@@ -66,7 +132,8 @@ def stored_document(body: Column) -> Column:
     with JSON null for a null body.
     """
     wrapped = F.to_json(F.struct(body.alias("raw_body")), {"ignoreNullFields": "false"})
-    return F.when(is_valid_json(body), F.regexp_replace(body, "[\r\n]", " ")).otherwise(wrapped)
+    valid = is_valid_json(body) if valid is None else valid
+    return F.when(valid, F.regexp_replace(body, "[\r\n]", " ")).otherwise(wrapped)
 
 
 def names_of_members(members: Column) -> Column:

@@ -60,22 +60,19 @@ def host_filtered_kpis(
     return hs.host_filtered_kpis(_weekly(spark, base_dir, as_of), names)
 
 
-def host_weekly_series(
-    spark: SparkSession,
-    base_dir: str,
-    user_name: str | None = None,
-    as_of=DEFAULT_AS_OF,
-) -> DataFrame:
-    """One host's weekly series; without a name, the host with the most meetings.
+def host_weekly_series(spark: SparkSession, base_dir: str, user_name: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One host's weekly series; a name without meetings gives no rows."""
+    return hs.host_weekly_series(_weekly(spark, base_dir, as_of), user_name)
+
+
+def busiest_host_weekly_series(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The weekly series of the host with the most meetings.
 
     Choosing the host reads the weekly table a second time, so that small
     aggregate is written rather than recomputed from the log.
     """
-    weekly = _weekly(spark, base_dir, as_of)
-    if user_name is None:
-        weekly = write_and_read(weekly, "host-weeks")
-    chosen = hs.busiest_host(weekly) if user_name is None else user_name
-    return hs.host_weekly_series(weekly, chosen)
+    weekly = write_and_read(_weekly(spark, base_dir, as_of), "host-weeks")
+    return hs.host_weekly_series(weekly, hs.busiest_host(weekly))
 
 
 def approx_host_weekly_meetings(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -108,7 +105,7 @@ FROM weekly GROUP BY user_name"""
 HOST_ROW_COUNTS_SQL = f"""WITH {HOSTS_SQL}
 SELECT user_name, CAST(count(*) AS BIGINT) AS n FROM host_rows GROUP BY user_name"""
 
-HOST_WEEKLY_SERIES_SQL = f"""WITH {HOSTS_SQL},
+BUSIEST_HOST_WEEKLY_SERIES_SQL = f"""WITH {HOSTS_SQL},
 busiest AS (
   SELECT user_name FROM weekly GROUP BY user_name
   ORDER BY sum(meetings) DESC, user_name LIMIT 1

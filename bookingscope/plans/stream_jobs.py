@@ -8,8 +8,6 @@ DataFrame.  Passing the same paths again resumes from the checkpoint.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from bookingscope.operators.timeslots import pivot_weekday_hours
@@ -39,7 +37,8 @@ def stream_table(
     reader = spark.readStream.schema(stored.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    files = stored.inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     return reader.parquet(path)
 
@@ -91,7 +90,7 @@ def stream_enrich_event_log(
 def _complete(spark: SparkSession, name: str, result: DataFrame, output, checkpoint) -> DataFrame:
     output, checkpoint = _paths(spark, name, output, checkpoint)
     jobs.start_complete(result, output, checkpoint).awaitTermination()
-    return spark.read.parquet(output)
+    return jobs.read_result(spark, output)
 
 
 def stream_event_type_counts(
@@ -169,5 +168,5 @@ def stream_channel_leaderboard(
     for query in running:
         query.awaitTermination()
     return jobs.leaderboard_from_parts(
-        spark.read.parquet(f"{output}/bookings"), spark.read.parquet(f"{output}/spend")
+        jobs.read_result(spark, f"{output}/bookings"), jobs.read_result(spark, f"{output}/spend")
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from bookingscope.functions.jsontext import (
     host_names_of,
     host_users_of,
+    is_json_beyond_limits,
     is_json_object,
     is_valid_json,
     starts_as_object,
@@ -164,20 +165,54 @@ def quarantine_bad_documents(landed: DataFrame) -> DataFrame:
     for valid JSON of another type.  Objects, wrappers included, never appear.
     The strict check runs once per document, after any spreading: it sits
     behind a generator, so it is neither pushed back into a narrow scan nor
-    repeated by the filter on its result.
+    repeated by the filter on its result.  Only refused texts are read a second
+    time, as they may be JSON beyond the parser's limits.
     """
     doc = F.col("document")
     checked = spread_for_parsing(event_objects(landed).select("object_key", "document")).select(
         "object_key", "document", F.inline(F.array(F.struct(is_valid_json(doc).alias("_valid"))))
     )
-    reason = F.when(~F.col("_valid"), F.lit("not_json")).when(
-        ~starts_as_object(doc), F.lit("not_object")
+    suspects = checked.where(~F.col("_valid") | ~starts_as_object(doc))
+    valid = F.col("_valid") | is_json_beyond_limits(F.when(~F.col("_valid"), doc))
+    reason = F.when(~valid, F.lit("not_json")).when(~starts_as_object(doc), F.lit("not_object"))
+    return suspects.select("object_key", "document", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def compact_log(landed: DataFrame) -> DataFrame:
+    """Each distinct document text among the retained documents once, with how often and when it landed.
+
+    ``object_key`` is that of the first delivery, ties going to the first key
+    in byte order.  The rows can stand in for the log: they have its
+    ``object_key`` and ``document``, and ``deliveries`` to weigh them by.
+    Texts are compared by their SHA-256, so that only equal ones meet.
+    """
+    created = F.from_json("document", "created_at string")["created_at"]
+    landing = F.struct("last_modified", "object_key")
+    one = retained_documents(landed).groupBy(F.sha2("document", 256).alias("_digest")).agg(
+        F.min(landing).alias("_first"),
+        F.max("last_modified").alias("last_landed"),
+        F.count(F.lit(1)).alias("deliveries"),
+        F.first("document").alias("document"),
     )
-    return checked.select("object_key", "document", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
+    return one.select(
+        F.col("_first.object_key").alias("object_key"),
+        F.to_date(parse_iso_timestamp(created)).alias("created_day"),
+        "document",
+        "deliveries",
+        F.col("_first.last_modified").alias("first_landed"),
+        "last_landed",
     )
 
 
+def write_compact_log(log: DataFrame, path: str) -> None:
+    """Write the rows of :func:`compact_log` in few large files, laid out by ``created_day``.
+
+    The rebalancing puts small days together and splits large ones, so that
+    files come near ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
+    """
+    log.hint("rebalance", "created_day").write.partitionBy("created_day").parquet(path)
+
+
 def list_event_files(spark: SparkSession, root: str) -> DataFrame:
     """Every ``*.json`` object at any depth under ``root``, without reading contents.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookingscope.functions.jsontext import is_valid_json, stored_document
+from bookingscope.functions.jsontext import is_json_beyond_limits, is_valid_json, stored_document
 from bookingscope.functions.timefmt import landing_key
 
 RAW_LOG_SCHEMA = "object_key string, wrapped boolean, document string"
@@ -23,13 +23,19 @@ def land_requests(requests: DataFrame) -> DataFrame:
     Input columns: ``received_at`` (timestamp) and ``body`` (text).  Output:
     ``object_key``, ``ingest_date``, ``wrapped``, ``document``.  A row-wise
     projection with no shuffle, so it runs the same in batch and streaming.
+    Each body is checked once in the JVM; only refused ones are read again in
+    Python, as they may be valid JSON beyond the JVM parser's limits.
     """
     body = F.col("body")
-    return requests.select(
+    checked = requests.select("received_at", "body", F.inline(F.array(F.struct(is_valid_json(body).alias("_valid")))))
+    beyond = is_json_beyond_limits(F.when(~F.col("_valid"), body))
+    checked = checked.select("received_at", "body", (F.col("_valid") | beyond).alias("_valid"))
+    valid = F.col("_valid")
+    return checked.select(
         landing_key(F.col("received_at")).alias("object_key"),
         F.to_date(F.col("received_at")).alias("ingest_date"),
-        (~is_valid_json(body)).alias("wrapped"),
-        stored_document(body).alias("document"),
+        (~valid).alias("wrapped"),
+        stored_document(body, valid).alias("document"),
     )
 
 

@@ -7,15 +7,18 @@ count.  That state grows with the number of distinct ids, so the jobs use
 the RocksDB state store, which keeps it on local disk rather than in the
 JVM heap and checkpoints it incrementally.
 
-The aggregate reports run in complete mode and each batch replaces the
-output table, which stays small (one row per group).
+The aggregate reports run in complete mode.  Each batch writes the whole
+result, one row per group, as a new version, and readers take the latest
+complete one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,6 +37,13 @@ from bookingscope.operators.enrich import (
 from bookingscope.operators.hosts import host_view
 from bookingscope.sources.raw_log import land_requests
 from bookingscope.sources.spend import DEFAULT_AS_OF, spend_snapshot
+from bookingscope.sources.storage import open_store
+
+# States over which the rows of one booking or meeting are dealt.
+STATE_SHARES = 16
+
+# Complete results kept: the current one, and the one before it for readers that began earlier.
+KEPT_VERSIONS = 2
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -88,14 +98,25 @@ def event_type_counts_stream(landed: DataFrame) -> DataFrame:
     )
 
 
+def without_repeats(rows: DataFrame, keys: list[str], counted: str) -> DataFrame:
+    """Each (``keys``, ``counted``) once over the whole stream.
+
+    One booking or meeting may hold a large share of all rows, and a streaming
+    state sees every row of its key.  So repeats are first dropped within
+    ``STATE_SHARES`` shares of the stored objects, each with a state of its own,
+    and what is left, at most one row per share, within the whole.
+    """
+    share = F.pmod(F.xxhash64("object_key"), F.lit(STATE_SHARES)).cast("int").alias("share")
+    shares = rows.select(*keys, counted, share).dropDuplicates([*keys, counted, "share"])
+    return shares.select(*keys, counted).dropDuplicates([*keys, counted])
+
+
 def daily_bookings_stream(landed: DataFrame, channel_map: DataFrame) -> DataFrame:
     """Running distinct bookings per meeting date and channel."""
     view = booking_view(without_spend(attribute_channel(prepare_events(landed), channel_map)))
     keys = ["booking_date", "channel"]
     return (
-        view.where(F.col("booking_date").isNotNull() & F.col("channel").isNotNull())
-        .select(*keys, "booking_id")
-        .dropDuplicates([*keys, "booking_id"])
+        without_repeats(view.where(F.col("booking_date").isNotNull() & F.col("channel").isNotNull()), keys, "booking_id")
         .groupBy(*keys)
         .agg(F.count("booking_id").alias("bookings"))
     )
@@ -107,8 +128,7 @@ def host_weekly_meetings_stream(landed: DataFrame) -> DataFrame:
     hosts = host_view(view).where(F.col("start_ts").isNotNull())
     keys = ["user_name", "week_start"]
     return (
-        hosts.select("user_name", week_start(F.col("start_ts")).alias("week_start"), "meeting_id")
-        .dropDuplicates([*keys, "meeting_id"])
+        without_repeats(hosts.withColumn("week_start", week_start(F.col("start_ts"))), keys, "meeting_id")
         .groupBy(*keys)
         .agg(F.count("meeting_id").alias("meetings"))
     )
@@ -119,10 +139,10 @@ def weekday_hour_cells_stream(landed: DataFrame) -> DataFrame:
     events = prepare_events(landed)
     start_ts = parse_iso_timestamp(F.col("start_time"))
     cells = events.select(
-        weekday_index(start_ts).alias("weekday"), F.hour(start_ts).alias("hour"), "booking_id"
+        "object_key", weekday_index(start_ts).alias("weekday"), F.hour(start_ts).alias("hour"), "booking_id"
     ).where(F.col("weekday").isNotNull())
     return (
-        cells.dropDuplicates(["weekday", "hour", "booking_id"])
+        without_repeats(cells, ["weekday", "hour"], "booking_id")
         .groupBy("weekday", "hour")
         .agg(F.count("booking_id").alias("bookings"))
     )
@@ -131,9 +151,7 @@ def weekday_hour_cells_stream(landed: DataFrame) -> DataFrame:
 def channel_bookings_stream(enriched: DataFrame) -> DataFrame:
     """Running distinct bookings per channel of an enriched stream."""
     return (
-        enriched.where(F.col("channel").isNotNull())
-        .select("channel", "booking_id")
-        .dropDuplicates(["channel", "booking_id"])
+        without_repeats(enriched.where(F.col("channel").isNotNull()), ["channel"], "booking_id")
         .groupBy("channel")
         .agg(F.count("booking_id").alias("total_bookings"))
     )
@@ -177,11 +195,40 @@ def label_weeks(weekly: DataFrame) -> DataFrame:
 # ---- sinks ------------------------------------------------------------------
 
 
-def replace_table(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` writer that replaces the table at ``path`` with each result."""
+def complete_versions(path: str) -> list[str]:
+    """Folders under ``path`` that hold a complete result, oldest first."""
+    store, base = open_store(path)
+    folders = sorted(info.base_name for info in store.get_file_info(FileSelector(base, allow_not_found=True)) if info.base_name.startswith("v"))
+    marks = store.get_file_info([f"{base}/{name}/_SUCCESS" for name in folders])
+    return [name for name, mark in zip(folders, marks, strict=True) if mark.type == FileType.File]
+
+
+def read_result(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete result that :func:`start_complete` keeps at ``path``."""
+    versions = complete_versions(path)
+    if not versions:
+        raise FileNotFoundError(f"no complete result under {path}")
+    return spark.read.parquet(f"{path}/{versions[-1]}")
+
+
+def publish_version(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer that adds each result as a new version under ``path``.
+
+    Spark marks a version as complete when all its files are written, so a
+    reader finds a whole result at any time, also after a stop.  The writer
+    removes versions that it made itself once newer ones have taken their place.
+    """
+    made: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        versions = complete_versions(path)
+        number = int(versions[-1][1:].partition("-")[0]) + 1 if versions else 0
+        name = f"v{number:012d}-{uuid.uuid4().hex}"
+        batch.write.parquet(f"{path}/{name}")
+        made.append(name)
+        store, base = open_store(path)
+        while len(made) > KEPT_VERSIONS:
+            store.delete_dir(f"{base}/{made.pop(0)}")
 
     return write
 
@@ -189,11 +236,11 @@ def replace_table(path: str) -> Callable[[DataFrame, int], None]:
 def start_complete(
     result: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep ``table_path`` equal to the full current result after every batch."""
+    """Keep the full current result at ``table_path`` after every batch; see :func:`read_result`."""
     use_rocksdb_state(result.sparkSession)
     writer = (
         result.writeStream.outputMode("complete")
-        .foreachBatch(replace_table(table_path))
+        .foreachBatch(publish_version(table_path))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer

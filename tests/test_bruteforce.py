@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from bookingscope.functions.jsontext import is_valid_json
+from bookingscope.functions.jsontext import is_one_json_value, is_valid_json
 from bookingscope.operators import timeslots as ts
 from bookingscope.plans import host_reports as hs
 from bookingscope.plans import legacy_reports as lg
@@ -77,6 +77,7 @@ def test_validity_agrees_with_python(spark, value, before, after):
     text = before + json.dumps(value) + after
     (row,) = spark.createDataFrame([(text,)], "b string").select(is_valid_json(F.col("b"))).collect()
     assert row[0] == is_valid(text), text
+    assert is_one_json_value(text) == is_valid(text), text
 
 
 @settings(max_examples=25, deadline=None)

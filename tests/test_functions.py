@@ -84,6 +84,34 @@ def test_stored_document_wraps_invalid_bodies(spark):
     assert "\r" not in docs[6] and "\n" not in docs[6] and json.loads(docs[6]) == {"a": 1}
 
 
+# Valid and invalid texts that the JVM's parser refuses for their depth or length.
+LONG_BODIES = {
+    "1" * 1200: True,
+    "-0." + "1" * 1200 + "e5": True,
+    "0" * 1200: False,
+    "[" * 1500 + "]" * 1500: True,
+    "[" * 1500 + "]" * 1499: False,
+    '{"a":' * 1500 + "1" + "}" * 1500: True,
+    '{"a":' * 1500 + '{"b":1,"b":2}' + "}" * 1500: False,
+    "[" * 200_000 + '"x"' + "]" * 200_000: True,
+}
+
+
+def test_json_beyond_the_parsers_limits_lands_unwrapped(spark):
+    from bookingscope.sources.event_log import quarantine_bad_documents
+    from bookingscope.sources.raw_log import land_requests
+
+    bodies = LONG_BODIES | BODIES
+    requests = spark.createDataFrame([(dt.datetime(2024, 1, 1), body) for body in [*bodies, None]], "received_at timestamp, body string")
+    landed = land_requests(requests).select("wrapped", "document").collect()
+    assert [not row.wrapped for row in landed] == [*bodies.values(), False]
+    assert landed[0].document == "1" * 1200
+    rows = [(f"events/{n:02d}.json", body) for n, body in enumerate(LONG_BODIES)]
+    log = spark.createDataFrame(rows, "object_key string, document string")
+    reasons = [row.reason for row in quarantine_bad_documents(log).orderBy("object_key").collect()]
+    assert reasons == ["not_object", "not_object", "not_json", "not_object", "not_json", "not_json", "not_object"]
+
+
 def test_timestamps(spark):
     texts = {
         "2024-01-07T09:00:00Z": dt.datetime(2024, 1, 7, 9),

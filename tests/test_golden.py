@@ -133,8 +133,10 @@ def test_host_row_counts_count_rows(spark, base):
     assert as_dict(hs.host_row_counts(spark, base), "user_name", "n") == {"Ann": 5, "Bo": 3, "Pat O'Neil": 1}
 
 
-def test_host_series_defaults_to_busiest_host(spark, base):
-    rows = hs.host_weekly_series(spark, base).collect()
+def test_host_series(spark, base):
+    with pytest.raises(TypeError):
+        hs.host_weekly_series(spark, base)
+    rows = hs.busiest_host_weekly_series(spark, base).collect()
     # Ann has 4 meetings in total, Bo 3.
     assert sorted((r["week_start"], r["meetings"]) for r in rows) == [
         (D(2024, 1, 1), 1), (D(2024, 1, 8), 2), (D(2024, 1, 22), 1)]

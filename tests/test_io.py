@@ -186,3 +186,20 @@ def test_csv_export_returns_every_value_as_it_was(spark, tmp_folder):
     found = rows.where("invitee_name is not null").orderBy("meeting_id").collect()
     assert [row.invitee_name for row in found] == names
     assert [row.answers for row in found] == [[name, ""] for name in names]
+
+
+def test_compact_log_stands_in_for_the_log(spark, tmp_folder):
+    from tests.fixtures import write_tables
+    from bookingscope.plans import channel_reports, log_jobs
+
+    base = write_tables(spark, f"{tmp_folder}/tables")
+    compact = log_jobs.compact_event_log(spark, base, f"{tmp_folder}/compact")
+    assert (compact.count(), compact.groupBy().sum("deliveries").first()[0]) == (7, 8)
+    folders = [name for name in os.listdir(f"{tmp_folder}/compact") if name.startswith("created_day=")]
+    files = [name for folder in folders for name in os.listdir(f"{tmp_folder}/compact/{folder}") if name.endswith(".parquet")]
+    assert len(folders) == len(files) == 4  # three days, and documents without one
+    for table in ("channel_map", "spend_snapshots"):
+        os.symlink(f"{base}/{table}.parquet", f"{tmp_folder}/{table}.parquet")
+    compact.select("object_key", "document").write.parquet(f"{tmp_folder}/landed_events.parquet")
+    both = [sorted(map(tuple, channel_reports.daily_bookings(spark, folder).collect())) for folder in (base, tmp_folder)]
+    assert both[0] == both[1]

@@ -138,7 +138,7 @@ def test_reports_follow_a_log_that_grew(spark, data_dir, tmp_folder):
 
     def answers():
         weekly = host_reports.host_weekly_meetings(spark, tmp_folder).groupBy().sum("meetings").first()[0]
-        host_reports.host_weekly_series(spark, tmp_folder).count()
+        host_reports.busiest_host_weekly_series(spark, tmp_folder).count()
         reports = sorted(map(str, suite.report_suite(spark, tmp_folder).collect()))
         return weekly, reports, log_jobs.dataset_profile(spark, tmp_folder).first().n_rows
 

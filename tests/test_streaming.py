@@ -2,7 +2,9 @@
 
 import datetime as dt
 import json
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from bookingscope.operators import channels as ch
@@ -41,12 +43,12 @@ def test_daily_bookings_stream_survives_restart(spark, tmp_folder):
         return jobs.daily_bookings_stream(source, cmap)
 
     _run(stream(), table, cp)
-    first = {(r["booking_date"], r["channel"]): r["bookings"] for r in spark.read.parquet(table).collect()}
+    first = {(r["booking_date"], r["channel"]): r["bookings"] for r in jobs.read_result(spark, table).collect()}
     # After a stop: the rest of the log plus a redelivery of the first booking under a new key.
     redelivered = ("events/20240105T000000Z_" + "f" * 32 + ".json", dt.datetime(2024, 1, 5), rows[0][2])
     _drop_file(spark, rows[6:] + [redelivered], src)
     _run(stream(), table, cp)
-    final = spark.read.parquet(table)
+    final = jobs.read_result(spark, table)
     landed = spark.createDataFrame(rows + [redelivered], LANDED_SCHEMA)
     batch = ch.booking_trend(booking_view(without_spend(attribute_channel(prepare_events(landed), cmap))))
     assert _sorted(final.select("booking_date", "channel", "bookings")) == _sorted(batch)
@@ -67,11 +69,11 @@ def test_host_and_heatmap_streams_match_batch(spark, tmp_folder):
     landed = spark.createDataFrame(rows, LANDED_SCHEMA)
     events = prepare_events(landed)
     view = booking_view(without_spend(events.withColumn("channel", F.lit(None).cast("string"))))
-    weekly = jobs.label_weeks(spark.read.parquet(f"{tmp_folder}/hosts"))
+    weekly = jobs.label_weeks(jobs.read_result(spark, f"{tmp_folder}/hosts"))
     assert _sorted(weekly) == _sorted(hs.host_weekly_meetings(hs.host_view(view)))
-    grid = ts.pivot_weekday_hours(spark.read.parquet(f"{tmp_folder}/cells"))
+    grid = ts.pivot_weekday_hours(jobs.read_result(spark, f"{tmp_folder}/cells"))
     assert _sorted(grid) == _sorted(ts.weekday_hour_heatmap(view))
-    assert _sorted(spark.read.parquet(f"{tmp_folder}/types")) == _sorted(ch.event_type_counts(events))
+    assert _sorted(jobs.read_result(spark, f"{tmp_folder}/types")) == _sorted(ch.event_type_counts(events))
 
 
 # Webhook requests made up for the test.
@@ -163,7 +165,7 @@ def test_leaderboard_streams_match_batch_after_restart(spark, tmp_folder):
         _run(jobs.channel_bookings_stream(enriched), f"{tmp_folder}/bookings", f"{tmp_folder}/cp1")
         _run(jobs.channel_spend_stream(enriched), f"{tmp_folder}/spend", f"{tmp_folder}/cp2")
         return jobs.leaderboard_from_parts(
-            spark.read.parquet(f"{tmp_folder}/bookings"), spark.read.parquet(f"{tmp_folder}/spend")
+            jobs.read_result(spark, f"{tmp_folder}/bookings"), jobs.read_result(spark, f"{tmp_folder}/spend")
         )
 
     _drop_file(spark, rows[:3], src)
@@ -185,3 +187,31 @@ def test_registered_leaderboard_stream_equals_batch_and_resumes(spark, tmp_folde
     first = stream_jobs.stream_channel_leaderboard(spark, base, out, cp).collect()
     again = stream_jobs.stream_channel_leaderboard(spark, base, out, cp).collect()
     assert first == again == channel_reports.channel_leaderboard(spark, base).collect()
+
+
+def test_readers_always_find_a_complete_result(spark, tmp_folder):
+    table = f"{tmp_folder}/result"
+    with pytest.raises(FileNotFoundError):
+        jobs.read_result(spark, table)
+    publish = jobs.publish_version(table)
+    publish(spark.range(3), 0)
+    early = jobs.read_result(spark, table)
+    # A version that a stopped batch left without its mark of completion.
+    os.makedirs(f"{table}/v000000000007-stopped")
+    assert jobs.read_result(spark, table).count() == 3
+    publish(spark.range(5), 1)
+    assert (early.count(), jobs.read_result(spark, table).count()) == (3, 5)
+    jobs.publish_version(table)(spark.range(7), 0)  # after a restart
+    publish(spark.range(9), 2)
+    assert jobs.read_result(spark, table).count() == 9
+    assert len(jobs.complete_versions(table)) == 3
+
+
+def test_rows_of_one_booking_fill_several_states(spark, tmp_folder):
+    spark.range(400).selectExpr("concat('events/', id) object_key", "'c' channel", "'b' booking_id").write.parquet(f"{tmp_folder}/log")
+    rows = spark.readStream.schema("object_key string, channel string, booking_id string").parquet(f"{tmp_folder}/log")
+    query = jobs.start_complete(jobs.channel_bookings_stream(rows), f"{tmp_folder}/out", f"{tmp_folder}/checkpoint")
+    query.awaitTermination()
+    assert [tuple(row) for row in jobs.read_result(spark, f"{tmp_folder}/out").collect()] == [("c", 1)]
+    kept = [state["numRowsTotal"] for state in query.lastProgress["stateOperators"]]
+    assert sorted(kept) == [1, 1, jobs.STATE_SHARES]
