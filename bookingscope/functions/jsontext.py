@@ -209,15 +209,27 @@ def _names_from_text(text: str | None) -> list[str]:
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
-def export_host_names(text: pd.Series) -> pd.Series:
+def _names_read_in_python(text: pd.Series) -> pd.Series:
+    return text.map(_names_from_text)
+
+
+def export_host_names(text: Column) -> Column:
     """Host names from an export's membership text, read faithfully.
 
     The old export wrote Python list text (single or double quotes, None,
     True, False); newer ones write JSON.  Both are read exactly; null or
-    unreadable text gives an empty list.  Python literal syntax has no
-    built-in Spark reader, so this runs as an Arrow-batched pandas UDF.
+    unreadable text gives an empty list.
+
+    Without double quotes and backslashes, every single quote in list text is a
+    delimiter, so the JVM reads it as JSON with the quotes swapped.  Only text
+    that needs a Python reader, with an apostrophe or a None, is sent to one.
     """
-    return text.map(_names_from_text)
+    swaps = ~text.rlike(r'["\\]|true|false|null')
+    json_text = F.when(swaps, F.translate(text, "'", '"')).otherwise(text)
+    parsed = F.try_parse_json(json_text)
+    readable = is_json_array(json_text, parsed)
+    rest = _names_read_in_python(F.when(~readable, text))
+    return F.when(readable, host_names_of(parsed, "$")).otherwise(rest)
 
 
 # Ship this module's code with the UDF, so executors need no installed copy.

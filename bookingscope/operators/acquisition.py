@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookingscope.functions.numeric import safe_ratio
+from bookingscope.operators.invitees import person
 
 TRAILING_DAYS = 7
 
@@ -55,9 +56,8 @@ def first_touch_attribution(meetings: DataFrame, spend: DataFrame) -> DataFrame:
     and a readable creation time; ties go to the channel first in byte order.
     Documents are reduced to one row per person and booking before the shuffle.
     """
-    person = F.lower(F.regexp_replace("email", r"(?U)^\s+|\s+$", ""))
     touch = F.when(F.col("channel").isNotNull() & F.col("created_ts").isNotNull(), F.struct("created_ts", "channel"))
-    known = meetings.select(person.alias("person"), "booking_id", touch.alias("touch")).where("person != ''")
+    known = meetings.select(person(F.col("email")).alias("person"), "booking_id", touch.alias("touch")).where("person != ''")
     booked = known.groupBy("person", "booking_id").agg(F.min("touch").alias("touch"))
     people = booked.groupBy("person").agg(F.min("touch").alias("touch"), F.count("booking_id").alias("bookings"))
     counts = people.where("touch is not null").groupBy(F.col("touch.channel").alias("first_channel")).agg(

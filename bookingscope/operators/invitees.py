@@ -6,7 +6,7 @@ says so, whatever the order in which documents were created or landed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookingscope.functions.numeric import safe_ratio
@@ -45,6 +45,47 @@ def invitee_status(states: DataFrame) -> DataFrame:
     return states.select("meeting_id", "latest.*", "first_created_at", "cancelled").select(*STATUS_COLUMNS)
 
 
+def person(email: Column) -> Column:
+    """An email address without regard to case and surrounding white space; empty if blank."""
+    return F.lower(F.regexp_replace(email, r"(?U)^\s+|\s+$", ""))
+
+
+def rebooked_cancellations(meetings: DataFrame) -> DataFrame:
+    """For each cancelled invitee, the next booking that the same person makes.
+
+    An invitee's earliest cancellation counts.  A booking is made at its
+    person's earliest document of it, and the next one is the first at or after
+    the cancellation, other than the cancelled one.
+
+    Each person's bookings and cancellations are sorted by time once and read
+    backwards.  A booking occurs once per person, so the next two at any time
+    are all that a cancellation may need.
+    """
+    known = meetings.withColumn("person", person(F.col("email"))).where("person != '' and created_ts is not null")
+    cancelled = known.where("cancels and meeting_id is not null").groupBy("meeting_id").agg(
+        F.min(F.struct("created_ts", "object_key", "booking_id", "channel", "person")).alias("first")
+    )
+    cancelled = cancelled.select("meeting_id", "first.person", "first.booking_id", "first.channel", F.col("first.created_ts").alias("at"))
+    made = known.where("booking_id is not null").groupBy("person", "booking_id").agg(F.min("created_ts").alias("at"))
+    later = F.lead(F.struct("booking_id", "at")).over(Window.partitionBy("person").orderBy("at", "booking_id"))
+    made = made.select("person", "at", F.struct(F.struct("booking_id", "at").alias("one"), later.alias("two")).alias("next"))
+    both = cancelled.unionByName(made, allowMissingColumns=True)
+    # Backwards in time; a booking made at the moment of a cancellation comes before it here.
+    backwards = Window.partitionBy("person").orderBy(F.desc("at"), F.col("next").isNull(), F.desc("next.one.booking_id"))
+    following = F.last("next", ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = both.withColumn("next", F.when(F.col("next").isNull(), following)).where("meeting_id is not null")
+    own = F.col("next.one.booking_id").eqNullSafe(F.col("booking_id"))
+    chosen = F.when(own, F.col("next.two")).otherwise(F.col("next.one"))
+    return found.select(
+        "meeting_id",
+        "booking_id",
+        "channel",
+        F.col("at").alias("cancelled_at"),
+        chosen["booking_id"].alias("next_booking_id"),
+        chosen["at"].alias("next_booked_at"),
+    )
+
+
 def cancelled_bookings(meetings: DataFrame) -> DataFrame:
     """``booking_id`` of the bookings that have an invitee and whose invitees have all cancelled.
 

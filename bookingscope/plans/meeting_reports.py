@@ -26,6 +26,13 @@ def cancellation_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return invitees.cancellation_rate(write_and_read(narrow, "booked-meetings"))
 
 
+def rebooked_cancellations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each cancelled invitee with the same person's next booking, if there is one."""
+    tagged = attribute_channel(_meetings(spark, base_dir), read_table(spark, base_dir, "channel_map"))
+    columns = ["object_key", "created_ts", "cancels", "meeting_id", "email", "booking_id", "channel"]
+    return invitees.rebooked_cancellations(write_and_read(tagged.select(columns), "dated-meetings"))
+
+
 def host_double_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stretches of time in which a host has two or more bookings at once, cancelled ones left out."""
     narrow = _meetings(spark, base_dir).select("booking_id", "meeting_id", "cancels", "start_ts", "end_ts", "hosts").distinct()
@@ -102,12 +109,30 @@ SELECT s.host, s.conflict_start, s.conflict_end, count(DISTINCT t.booking_id) AS
 FROM stretches s JOIN times t ON t.host = s.host AND t.start_ts < s.conflict_end AND t.end_ts > s.conflict_start
 GROUP BY ALL"""
 
-FIRST_TOUCH_ATTRIBUTION_SQL = f"""WITH {ENRICHED_SQL},
+_PEOPLE_SQL = f"""{ENRICHED_SQL},
 known AS (
   SELECT lower(regexp_replace(json_extract_string(d.document, '$.payload.email'), '^\\s+|\\s+$', '', 'g')) AS person,
-    t.booking_id, t.channel, {sql_timestamp('t.created_at')} AS created_ts
+    t.object_key, t.meeting_id, t.event, t.booking_id, t.channel, {sql_timestamp('t.created_at')} AS created_ts
   FROM tagged t JOIN docs d ON d.object_key = t.object_key
+)"""
+
+REBOOKED_CANCELLATIONS_SQL = f"""WITH {_PEOPLE_SQL},
+cancelled AS (
+  SELECT * FROM known
+  WHERE event = 'invitee.canceled' AND person <> '' AND meeting_id IS NOT NULL AND created_ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY meeting_id ORDER BY created_ts, object_key) = 1
 ),
+made AS (
+  SELECT person, booking_id, min(created_ts) AS made_ts FROM known
+  WHERE person <> '' AND booking_id IS NOT NULL AND created_ts IS NOT NULL GROUP BY ALL
+)
+SELECT c.meeting_id, c.booking_id, c.channel, c.created_ts AS cancelled_at,
+  m.booking_id AS next_booking_id, m.made_ts AS next_booked_at
+FROM cancelled c LEFT JOIN made m
+  ON m.person = c.person AND m.made_ts >= c.created_ts AND m.booking_id IS DISTINCT FROM c.booking_id
+QUALIFY row_number() OVER (PARTITION BY c.meeting_id ORDER BY m.made_ts, m.booking_id) = 1"""
+
+FIRST_TOUCH_ATTRIBUTION_SQL = f"""WITH {_PEOPLE_SQL},
 firsts AS (
   SELECT person, channel AS first_channel FROM known
   WHERE person <> '' AND channel IS NOT NULL AND created_ts IS NOT NULL
