@@ -34,6 +34,9 @@ TRAINING_DOCS = 1500
 CALIBRATION_SHARE = 5
 ACCEPTED_SHARE = 0.995
 
+# Tasks over which the documents of one language are dealt to pick those to learn from.
+LANGUAGE_SHARES = 64
+
 # Letters from which a text's score is as sure as it gets.
 SURE_LETTERS = 40
 
@@ -191,9 +194,12 @@ def train_languages(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> list
         limit = float(np.quantile([cross_entropies([tables], text)[0] for text in aside], ACCEPTED_SHARE))
         return pd.DataFrame({"lang": [key[0]], "model": [pickle.dumps({"tables": tables, "limit": limit})]})
 
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = docs.where("lang is not null and text is not null")
-    chosen = known.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= training_docs)
+    # The first documents of each share of a language include the first of all, so no task sorts a whole language.
+    chosen = known.select("doc_id", "lang", F.pmod(F.hash("doc_id"), F.lit(LANGUAGE_SHARES)).alias("share"))
+    for keys in (["lang", "share"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("n", F.row_number().over(order)).where(F.col("n") <= training_docs)
     # At most training_docs ids per language.
     sample = known.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi").select("doc_id", "lang", "text")
     models = sample.groupBy("lang").applyInPandas(train, "lang string, model binary").collect()
