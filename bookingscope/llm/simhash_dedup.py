@@ -152,8 +152,8 @@ def plan_parts(fps: DataFrame, max_distance: int) -> list[tuple[list[int], int]]
     """The parts and thresholds with the fewest expected candidates over all fingerprints.
 
     For each number of parts, the fingerprints that share a part's value are
-    counted exactly.  Wider thresholds are estimated from how often two random
-    fingerprints differ in each bit.
+    counted exactly.  A wider threshold is taken to cost that count times the
+    number of values looked up for each fingerprint.
     """
     agreement = _agreement(fps)
     layouts = {m: correlated_parts(agreement, m) for m in range(2, max_distance + 2)} or {1: [list(range(BITS))]}

@@ -1,6 +1,7 @@
 """Removal of long passages that already stand in an earlier document.
 
-The method is a suffix tree over the words of the corpus, split by prefix:
+The method follows a suffix tree over the words of the corpus, split by prefix,
+with window digests in place of its deep nodes:
 
 1. Suffixes are cut at ``WINDOW`` words.  A passage of that many words repeats
    only if the rarest-hashed short phrase inside it repeats too.  These
