@@ -3,8 +3,8 @@
 HyperLogLog++ sketches are merged map-side and reduced to a fixed-size
 register array per group, so memory per group no longer grows with the
 number of distinct ids.  At a relative standard deviation of 1% the 5%
-tolerance is five standard deviations; small groups are counted exactly
-by the sketch's sparse mode.
+tolerance is five standard deviations.  Small groups take as many registers
+as large ones, so exact counts are cheaper where groups are small.
 """
 
 from __future__ import annotations
