@@ -6,77 +6,106 @@ frame advance in step: step ``n`` codes the ``n``-th id of every block with
 NumPy operations over all blocks.
 
 Three models predict each id.  Order 2 and order 1 guess the id that last
-followed the same two ids, or the same one.  Order 0 knows how often ids of
-each size in bits have occurred.  What happened so far after guesses as well
-confirmed as the present ones, counted for both orders and added up, gives the
-probability that order 2 is right, that order 1 is right, or that the id has a
-certain size.  In the last case the id follows within that size.
+followed the same two ids, or the same one.  Order 0 knows how often each id
+occurs in the frame; these frequencies stand at its start.  How often guesses
+as well confirmed as the present ones were right, counted for both orders and
+added up, gives the probability that order 2 is right, that order 1 is right,
+or that neither is.  In the last case order 0 codes the id.
 """
 
 from __future__ import annotations
 
 import struct
-from zlib import crc32
+import zlib
 
 import numpy as np
 
 BLOCK_IDS = 2048
 SLOTS = 2048
 
-# Ids lie below 2**ID_BITS.  Symbols: order 2 right, order 1 right, or a size of 0 to ID_BITS bits.
+# Ids lie below 2**ID_BITS.  Order 0 shares out 2**ID_BITS slots, so that each id can have one.
 ID_BITS = 18
-SYMBOLS = ID_BITS + 3
+ID_SLOTS = 1 << ID_BITS
 
-# Probabilities are computed anew after so many ids, and more often at a block's start.
-MIX_EVERY = 32
+# What codes an id: the guess of order 2, the guess of order 1, or order 0.
+SECOND, FIRST, NEITHER = range(3)
+
+# One number holds how often each of the three was right, in COUNT_BITS bits each.
+COUNT_BITS = np.uint64(21)
+COUNTED = np.uint64(1) << COUNT_BITS * np.arange(3, dtype=np.uint64)
+ONE_COUNT = COUNTED[1] - np.uint64(1)
 
 LEAST_RANGE = np.uint64(1 << 32)
 HALF = np.uint64(32)
 LOW_HALF = np.uint64((1 << 32) - 1)
-ONE = np.uint64(1)
+NOTHING, ONE = np.uint64(0), np.uint64(1)
+
+MAGIC = b"IDR2"
+FRAME_HEAD, BLOCK_HEAD = "<4sIII", "<III"  # magic, blocks, ids, bytes of frequencies; then per block: ids, words, checksum
+
+
+class Frequencies:
+    """Order 0: each id of a frame has slots in proportion to its frequency, and at least one."""
 
-BIT_SIZES = np.frexp(np.arange(1 << ID_BITS))[1].astype(np.int32)
+    def __init__(self, known: np.ndarray, slots: np.ndarray) -> None:
+        self.known, self.slots = known, slots
+        self.width = np.zeros(ID_SLOTS, np.uint64)
+        self.width[known] = slots
+        self.start = np.zeros(ID_SLOTS, np.uint64)
+        self.start[known] = np.cumsum(slots) - slots
+        self.id_at = np.zeros(ID_SLOTS, np.int64)
+        self.id_at[: slots.sum()] = np.repeat(known, slots)
 
-MAGIC = b"IDR1"
-FRAME_HEAD, BLOCK_HEAD = "<4sII", "<III"  # magic, blocks, ids; then per block: ids, words, checksum
+    @classmethod
+    def of(cls, ids: np.ndarray) -> Frequencies:
+        counts = np.bincount(ids)
+        known = np.flatnonzero(counts)
+        return cls(known, 1 + counts[known] * (ID_SLOTS - len(known)) // len(ids))
+
+    def to_bytes(self) -> bytes:
+        steps = np.diff(self.known, prepend=0)
+        return zlib.compress(np.concatenate([steps, self.slots]).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> Frequencies:
+        values = np.frombuffer(zlib.decompress(stored), np.uint8).reshape(4, -1).T.copy().view("<u4").astype(np.int64).ravel()
+        steps, slots = np.split(values, 2)
+        return cls(np.cumsum(steps), slots)
 
 
 class Model:
-    """Predictions for the next id of each block; encoder and decoder keep the same one."""
+    """Orders 1 and 2 for the next id of each block; encoder and decoder keep the same ones."""
 
     def __init__(self, blocks: int) -> None:
         self.slot_base = np.arange(blocks) * SLOTS
         self.context_base = np.arange(blocks) * 4
         self.last = self.second = np.zeros(blocks, np.int64)
-        # (id + 1) * 4 + how often the guess was right, at most 3; 0 where nothing was seen.
+        # id * 4 + how often in a row it was seen there, at most 3; 0 where nothing was seen.
         self.guess1, self.guess2 = np.zeros((2, blocks * SLOTS), np.int32)
-        self.counts1, self.counts2 = np.ones((2, blocks * 4, SYMBOLS), np.int32)
-        self.step = 0
-
-    def predict(self) -> None:
-        """Set both guesses (``first``, ``second_guess``) and the row of ``limits`` that holds for each block."""
-        n = self.step
-        if n % MIX_EVERY == 0 or n & (n - 1) == 0:
-            mixed = self.counts2.reshape(-1, 4, 1, SYMBOLS) + self.counts1.reshape(-1, 1, 4, SYMBOLS)
-            self.limits = np.zeros((mixed.shape[0] * 16, SYMBOLS + 1), np.int32)
-            np.cumsum(mixed.reshape(-1, SYMBOLS), axis=1, out=self.limits[:, 1:])
+        self.counts1, self.counts2 = np.full((2, blocks * 4), COUNTED.sum())
+
+    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Set both guesses; return where FIRST and NEITHER start, and the total, in each block's odds."""
         one = self.last * 0x9E3779B1
-        self.at1 = (one >> 13) % SLOTS + self.slot_base
-        self.at2 = ((one + self.second) * 0x85EBCA6B >> 13) % SLOTS + self.slot_base
+        self.at1 = (one >> 13 & SLOTS - 1) + self.slot_base
+        self.at2 = ((one + self.second) * 0x85EBCA6B >> 13 & SLOTS - 1) + self.slot_base
         self.found1, self.found2 = self.guess1[self.at1], self.guess2[self.at2]
         self.row1, self.row2 = (self.found1 & 3) + self.context_base, (self.found2 & 3) + self.context_base
-        self.first, self.second_guess = (self.found1 >> 2) - 1, (self.found2 >> 2) - 1
-        self.row = self.row2 * 4 + (self.found1 & 3)
+        self.seen1, self.seen2 = self.counts1[self.row1], self.counts2[self.row2]
+        odds = self.seen1 + self.seen2
+        first = odds & ONE_COUNT
+        neither = first + (odds >> COUNT_BITS & ONE_COUNT)
+        return first, neither, neither + (odds >> COUNT_BITS * np.uint64(2))
 
     def learn(self, ids: np.ndarray, symbol: np.ndarray) -> None:
-        """Take in the ids just coded and the symbol that coded each."""
-        self.counts1[self.row1, symbol] += 1
-        self.counts2[self.row2, symbol] += 1
-        fresh = (ids + 1) * 4
-        self.guess1[self.at1] = np.where(self.first == ids, np.minimum(self.found1 + 1, fresh + 3), fresh)
-        self.guess2[self.at2] = np.where(self.second_guess == ids, np.minimum(self.found2 + 1, fresh + 3), fresh)
+        """Take in the ids just coded and what coded each."""
+        counted = COUNTED[symbol]
+        self.counts1[self.row1] = self.seen1 + counted
+        self.counts2[self.row2] = self.seen2 + counted
+        fresh = ids * 4 + 1
+        self.guess1[self.at1] = np.where(self.found1 >> 2 == ids, np.minimum(self.found1 + 1, fresh + 2), fresh)
+        self.guess2[self.at2] = np.where(self.found2 >> 2 == ids, np.minimum(self.found2 + 1, fresh + 2), fresh)
         self.second, self.last = self.last, ids
-        self.step += 1
 
 
 class Ranges:
@@ -127,41 +156,47 @@ def encode_frame(ids: np.ndarray) -> bytes:
     ids = np.ascontiguousarray(ids, "<u4")
     blocks = -(-len(ids) // BLOCK_IDS)
     if not blocks:
-        return struct.pack(FRAME_HEAD, MAGIC, 0, 0)
+        return struct.pack(FRAME_HEAD, MAGIC, 0, 0, 0)
     if int(ids.max()) >> ID_BITS:
-        raise ValueError(f"ids must be below {1 << ID_BITS}")
-    padded = np.zeros(blocks * BLOCK_IDS, np.int64)
+        raise ValueError(f"ids must be below {ID_SLOTS}")
+    # The last block is filled up with an id that has slots.
+    padded = np.full(blocks * BLOCK_IDS, ids[-1], np.int64)
     padded[: len(ids)] = ids
+    order0 = Frequencies.of(ids)
     model, ranges = Model(blocks), Written(np.zeros((blocks, BLOCK_IDS + 2), np.uint32))
     for now in np.ascontiguousarray(padded.reshape(blocks, BLOCK_IDS).T):
-        model.predict()
-        size = BIT_SIZES[now]
-        symbol = np.where(now == model.second_guess, 0, np.where(now == model.first, 1, size + 2))
-        below = np.where(symbol > 2, size - 1, 0)  # bits after an id's highest one
-        offset = np.where(symbol > 2, now - (1 << below), 0).astype(np.uint64)
-        limits = model.limits[model.row, symbol]
-        width = model.limits[model.row, symbol + 1] - limits
-        part = ranges.range // model.limits[model.row, -1].astype(np.uint64)
-        unit = width.astype(np.uint64) * part >> below.astype(np.uint64)
-        ranges.settle(ranges.low + limits.astype(np.uint64) * part + offset * unit, unit)
+        first, neither, total = model.predict()
+        symbol = np.where(now == model.found2 >> 2, SECOND, np.where(now == model.found1 >> 2, FIRST, NEITHER))
+        part = ranges.range // total
+        start = np.where(symbol == SECOND, NOTHING, np.where(symbol == FIRST, first, neither))
+        end = np.where(symbol == SECOND, first, np.where(symbol == FIRST, neither, total))
+        low, size = ranges.low + start * part, (end - start) * part
+        coded = np.flatnonzero(symbol == NEITHER)
+        unit, ids0 = size[coded] >> np.uint64(ID_BITS), now[coded]
+        low[coded] += order0.start[ids0] * unit
+        size[coded] = order0.width[ids0] * unit
+        ranges.settle(low, size)
         model.learn(now, symbol)
     heads, bodies = [], []
     for block, at in enumerate(ranges.at.tolist()):
         ranges.words[block, at : at + 2] = ranges.low[block] >> HALF, ranges.low[block] & LOW_HALF
         part = ids[block * BLOCK_IDS : (block + 1) * BLOCK_IDS]
-        heads.append(struct.pack(BLOCK_HEAD, len(part), at + 2, crc32(part.tobytes())))
+        heads.append(struct.pack(BLOCK_HEAD, len(part), at + 2, zlib.crc32(part.tobytes())))
         bodies.append(ranges.words[block, : at + 2].astype("<u4").tobytes())
-    return b"".join([struct.pack(FRAME_HEAD, MAGIC, blocks, len(ids)), *heads, *bodies])
+    frequencies = order0.to_bytes()
+    return b"".join([struct.pack(FRAME_HEAD, MAGIC, blocks, len(ids), len(frequencies)), frequencies, *heads, *bodies])
 
 
 def decode_frame(frame: bytes) -> np.ndarray:
     """The ids of a frame; a block that doesn't match its checksum raises ValueError."""
-    magic, blocks, total = struct.unpack_from(FRAME_HEAD, frame)
+    magic, blocks, total_ids, stored = struct.unpack_from(FRAME_HEAD, frame)
     if magic != MAGIC:
         raise ValueError("not a frame of token ids")
     if not blocks:
         return np.zeros(0, "<u4")
     head = struct.calcsize(FRAME_HEAD)
+    order0 = Frequencies.from_bytes(frame[head : head + stored])
+    head += stored
     heads = np.frombuffer(frame, "<u4", 3 * blocks, head).reshape(blocks, 3)
     body = np.frombuffer(frame, "<u4", -1, head + struct.calcsize(BLOCK_HEAD) * blocks)
     words = np.zeros((blocks, BLOCK_IDS + 4), np.uint32)
@@ -171,25 +206,29 @@ def decode_frame(frame: bytes) -> np.ndarray:
         end += length
     model, ranges = Model(blocks), Read(words)
     steps = np.zeros((BLOCK_IDS, blocks), np.int64)
-    each = np.arange(blocks)
     for n in range(BLOCK_IDS):
-        model.predict()
-        limits = model.limits[model.row]
-        part = ranges.range // limits[:, -1].astype(np.uint64)
+        first, neither, total = model.predict()
+        part = ranges.range // total
         inside = ranges.code - ranges.low
-        target = np.minimum(inside // part, (limits[:, -1] - 1).astype(np.uint64)).astype(np.int32)
-        symbol = (target[:, None] >= limits[:, 1:-1]).sum(axis=1)
-        start = limits[each, symbol].astype(np.uint64) * part
-        below = np.maximum(symbol - 3, 0)
-        unit = (limits[each, symbol + 1] - limits[each, symbol]).astype(np.uint64) * part >> below.astype(np.uint64)
-        offset = np.minimum((inside - start) // unit, (ONE << below.astype(np.uint64)) - ONE)
-        ranges.settle(ranges.low + start + offset * unit, unit)
-        literal = np.where(symbol > 2, offset.astype(np.int64) + (1 << below), 0)
-        now = np.where(symbol == 0, model.second_guess, np.where(symbol == 1, model.first, literal))
+        first_at, neither_at = first * part, neither * part
+        is_second, is_neither = inside < first_at, inside >= neither_at
+        symbol = np.where(is_second, SECOND, np.where(is_neither, NEITHER, FIRST))
+        now = np.where(is_second, model.found2 >> 2, model.found1 >> 2).astype(np.int64)
+        start = np.where(is_second, NOTHING, np.where(is_neither, neither_at, first_at))
+        end = np.where(is_second, first_at, np.where(is_neither, total * part, neither_at))
+        low, size = ranges.low + start, end - start
+        coded = np.flatnonzero(is_neither)
+        unit = size[coded] >> np.uint64(ID_BITS)
+        slot = np.minimum((inside[coded] - neither_at[coded]) // unit, np.uint64(ID_SLOTS - 1))
+        ids0 = order0.id_at[slot.astype(np.int64)]
+        now[coded] = ids0
+        low[coded] += order0.start[ids0] * unit
+        size[coded] = order0.width[ids0] * unit
+        ranges.settle(low, size)
         model.learn(now, symbol)
         steps[n] = now
-    ids = steps.T.reshape(-1)[:total].astype("<u4")
+    ids = steps.T.reshape(-1)[:total_ids].astype("<u4")
     for block, (n, _, checksum) in enumerate(heads.tolist()):
-        if crc32(ids[block * BLOCK_IDS : block * BLOCK_IDS + n].tobytes()) != checksum:
+        if zlib.crc32(ids[block * BLOCK_IDS : block * BLOCK_IDS + n].tobytes()) != checksum:
             raise ValueError(f"block {block} is damaged")
     return ids
