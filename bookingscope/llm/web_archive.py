@@ -7,25 +7,32 @@ anything, header lines included.
 
 Converted records get an identifier derived from their content and place, an
 ISO 8601 date, a type and digests.  Of records with equal payloads the one with the
-smallest ``rank`` is a ``response``; the others become ``revisit`` records that
-refer to it and carry no payload.
+smallest ``rank`` is a ``response``; of equal ranks, that first by archive and
+position.  The others become ``revisit`` records that refer to it and carry no payload.
+
+Each record is a gzip member of its own, so a reader can start at any record's offset.
 """
 
 from __future__ import annotations
 
 import gzip
 import re
+import zlib
 from base64 import b32encode
 from collections.abc import Iterator
 from hashlib import sha1
-from uuid import NAMESPACE_URL, uuid5
+from io import BytesIO
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 import pyarrow as pa
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookingscope.llm.staging import small_batches, staged
 from bookingscope.session import fresh_dir
+from bookingscope.sources.storage import open_store
 
 # Fields of a record's header line, by archive version.
 ARC_FIELDS = {
@@ -36,11 +43,14 @@ ARC_FIELDS = {
 # Equal payloads of at least this many bytes are stored once.
 LEAST_REVISIT_BYTES = 0
 
-# Records per WARC file, so that a file fits in one task's memory.
-RECORDS_PER_FILE = 2000
+# A WARC file is closed once it holds this many compressed bytes, so that it fits in one task's memory.
+FILE_BYTES = 64 * 2**20
+
+# Files being written lie in this folder below the others, where readers pass over them.
+UNFINISHED = "_unfinished"
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORD_END = "\r\n\r\n"
+RECORD_END = b"\r\n\r\n"
 RECORD_COLUMNS = (
     "archive string, position long, rank long, url string, ip string, date string, "
     "http_header binary, payload binary, payload_digest string"
@@ -131,18 +141,19 @@ def read_arc(archives: DataFrame) -> DataFrame:
     return archives.select("path", "content").mapInArrow(parse, RECORD_COLUMNS)
 
 
-def record_id(digest: str, url: str, date: str, rank: int) -> str:
+def record_id(digest: str, date: str, archive: str, position: int) -> str:
     """The same record always gets the same identifier."""
-    return f"<urn:uuid:{uuid5(NAMESPACE_URL, f'{digest} {date} {rank} {url}')}>"
+    return f"<urn:uuid:{uuid5(NAMESPACE_URL, f'{digest} {date} {position} {archive}')}>"
 
 
 def _warc_record(row: dict) -> bytes:
-    """One WARC record without its closing blank lines."""
-    revisit = row["first_rank"] is not None and row["first_rank"] != row["rank"]
+    """One WARC record as a gzip member."""
+    first = row["first"]
+    revisit = first is not None and (first["archive"], first["position"]) != (row["archive"], row["position"])
     block = row["http_header"] + (b"" if revisit else row["payload"])
     names = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": record_id(row["payload_digest"], row["url"], row["date"], row["rank"]),
+        "WARC-Record-ID": record_id(row["payload_digest"], row["date"], row["archive"], row["position"]),
         "WARC-Date": row["date"],
         "WARC-Target-URI": row["url"],
         "WARC-IP-Address": row["ip"],
@@ -154,58 +165,86 @@ def _warc_record(row: dict) -> bytes:
     }
     if revisit:
         names["WARC-Profile"] = REVISIT_PROFILE
-        names["WARC-Refers-To"] = record_id(row["payload_digest"], row["first_url"], row["first_date"], row["first_rank"])
-        names["X-Refers-To-Rank"] = str(row["first_rank"])
+        names["WARC-Refers-To"] = record_id(row["payload_digest"], first["date"], first["archive"], first["position"])
+        names["X-Refers-To-Rank"] = str(first["rank"])
     names["Content-Length"] = str(len(block))
-    return "\r\n".join(["WARC/1.0", *(f"{k}: {v}" for k, v in names.items()), "", ""]).encode() + block
+    head = "\r\n".join(["WARC/1.0", *(f"{k}: {v}" for k, v in names.items()), "", ""]).encode()
+    return zlib.compress(head + block + RECORD_END, wbits=31)
 
 
-def write_warc(records: DataFrame, path: str, least_bytes: int = LEAST_REVISIT_BYTES) -> None:
-    """Write :func:`read_arc` records as gzip WARC files under ``path``.
+def write_warc(
+    records: DataFrame, path: str, least_bytes: int = LEAST_REVISIT_BYTES, file_bytes: int = FILE_BYTES
+) -> None:
+    """Write :func:`read_arc` records as ``*.warc.gz`` files into the new folder ``path``.
 
     The first record of each payload is found from digests alone, and only
-    payloads that occur twice are looked up again.
+    payloads that occur twice are looked up again.  Tasks write under names of
+    their own.  Only files of tasks that succeeded are then moved into place,
+    so a lost executor leaves neither gaps nor repeats.
     """
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, base = open_store(path)
+    if store.get_file_info(base).type != fs.FileType.NotFound:
+        raise FileExistsError(path)
+    store.create_dir(f"{base}/{UNFINISHED}")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = open_store(path)
+        part, attempt, n, out = TaskContext.get().partitionId(), uuid4().hex, 0, None
         for batch in batches:
-            built = [_warc_record(row) for row in batch.to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(built, pa.binary())], ["value"])
+            for row in batch.to_pylist():
+                if out is None:
+                    out = store.open_output_stream(f"{base}/{UNFINISHED}/{attempt}-{n}", compression=None)
+                out.write(_warc_record(row))
+                if out.tell() >= file_bytes:
+                    out.close()
+                    n, out = n + 1, None
+        if out is not None:
+            out.close()
+            n += 1
+        names = [f"{attempt}-{i}" for i in range(n)], [f"{part:05}-{i:05}.warc.gz" for i in range(n)]
+        yield pa.RecordBatch.from_arrays([pa.array(column, pa.string()) for column in names], ["written", "name"])
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = open_store(path)
+        for batch in batches:
+            for written, name in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                # A file that is gone was moved by an earlier attempt of this task.
+                if store.get_file_info(f"{base}/{UNFINISHED}/{written}").type != fs.FileType.NotFound:
+                    store.move(f"{base}/{UNFINISHED}/{written}", f"{base}/{name}")
+            yield batch
 
     small_batches(records.sparkSession)
-    place = F.struct(F.col("rank").alias("first_rank"), F.col("url").alias("first_url"), F.col("date").alias("first_date"))
     firsts = (
         records.where(F.length("payload") >= least_bytes)
         .groupBy("payload_digest")
-        .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+        .agg(F.min(F.struct("rank", "archive", "position", "date")).alias("first"), F.count(F.lit(1)).alias("n"))
         .where("n > 1")
-        .select("payload_digest", "first.*")
+        .select("payload_digest", "first")
     )
-    firsts = staged(firsts, "repeated-payloads")
-    joined = records.join(firsts, "payload_digest", "left")
-    small = F.length("payload") < least_bytes
-    joined = joined.withColumn("first_rank", F.when(~small, F.col("first_rank")))
-    # Text files hold the bytes as they are, each record followed by the separator.
-    values = joined.mapInArrow(build, "value binary").select(F.col("value").cast("string"))
-    values.write.option("lineSep", RECORD_END).option("compression", "gzip").option(
-        "maxRecordsPerFile", RECORDS_PER_FILE
-    ).text(path)
+    joined = records.join(staged(firsts, "repeated-payloads"), "payload_digest", "left")
+    joined = joined.withColumn("first", F.when(F.length("payload") >= least_bytes, F.col("first")))
+    files = staged(joined.mapInArrow(write, "written string, name string"), "warc-files")
+    files.mapInArrow(move, files.schema).write.format("noop").mode("overwrite").save()
+    store.delete_dir(f"{base}/{UNFINISHED}")
 
 
 def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """(header fields, block) of each record, found by declared lengths."""
+    """(header fields, block) of each record, found by declared lengths; gzip is unpacked record by record."""
+    stream = BytesIO(content)
     if content[:2] == b"\x1f\x8b":
-        content = gzip.decompress(content)
-    at = 0
-    while at < len(content):
-        end = content.index(b"\r\n\r\n", at)
-        version, *lines = content[at:end].decode("utf-8", "replace").split("\r\n")
-        if not version.startswith("WARC/"):
-            raise ValueError(f"no WARC record at byte {at}")
-        fields = dict(line.split(": ", 1) for line in lines)
+        stream = gzip.GzipFile(fileobj=stream)
+    while version := stream.readline():
+        if not version.startswith(b"WARC/"):
+            raise ValueError(f"no WARC record, but {version[:80]!r}")
+        fields = {}
+        while line := stream.readline().rstrip(b"\r\n"):
+            name, _, value = line.decode("utf-8", "replace").partition(":")
+            fields[name] = value.strip()
         length = int(fields["Content-Length"])
-        yield fields, content[end + 4 : end + 4 + length]
-        at = end + 4 + length + len(RECORD_END)
+        block = stream.read(length)
+        if len(block) < length or stream.read(len(RECORD_END)) != RECORD_END:
+            raise ValueError(f"{fields['WARC-Record-ID']} is cut off")
+        yield fields, block
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:

@@ -3,7 +3,9 @@
 import hashlib
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -276,6 +278,18 @@ def test_packing_fills_sequences_without_gaps(spark, docs, no_docs):
     assert sequence_packing.pack_documents(no_docs, tokenizer_file("word_bpe_49k.json")).count() == 0
 
 
+def test_pieces_of_one_length_are_numbered_in_many_groups(spark, monkeypatch):
+    monkeypatch.setattr(sequence_packing, "NUMBERED_AT_ONCE", 5)
+    lengths = F.when(F.col("id") < 900, 3).otherwise(F.col("id") % 10 + 1).cast("long")
+    # The last ten rows occur twice.
+    ids = spark.range(1000).unionByName(spark.range(990, 1000))
+    pieces = ids.select(F.col("id").alias("doc_id"), F.lit(0).alias("piece"), lengths.alias("length"))
+    packed = sequence_packing.pack_pieces(pieces, 10).toPandas().sort_values(["sequence_id", "offset"])
+    assert sorted(packed.doc_id) == sorted([*range(1000), *range(990, 1000)])
+    for _, sequence in packed.groupby("sequence_id"):
+        assert sequence.offset.tolist() == [0, *sequence.length.cumsum()[:-1]] and sequence.length.sum() <= 10
+
+
 def test_fullest_combination_is_optimal():
     for _ in range(100):
         counts = {RANDOM.randint(1, 40): RANDOM.randint(1, 3) for _ in range(5)}
@@ -367,3 +381,31 @@ def test_headers_with_bare_line_feeds_end_at_the_blank_line(spark, tmp_folder):
     assert {rank: (row.record_type, row.payload_bytes, row.payload_digest) for rank, row in rows.items()} == {
         rank: ("response", len(page), web_archive.payload_digest(page)) for rank, page in pages.items()
     }
+
+
+def test_each_warc_record_can_be_read_from_its_own_offset(spark, tmp_folder):
+    about = b"1 0 Test\nURL IP-address Archive-date Content-type Archive-length\n"
+    content = f"filedesc://a 0.0.0.0 20200101 text/plain {len(about)}\n".encode() + about + b"\n"
+    # Made-up pages of equal rank; every third has the same text.
+    for n in range(30):
+        block = b"HTTP/1.0 200 OK\r\nX-Archive-Rank: 1\r\n\r\n<p>%d" % (n if n % 3 else 0)
+        content += f"http://{n} 1.1.1.1 20200102030405 text/html {len(block)}\n".encode() + block + b"\n"
+    archives = spark.createDataFrame([("a", content)], "path string, content binary")
+    web_archive.write_warc(web_archive.read_arc(archives), f"{tmp_folder}/small", file_bytes=2000)
+    files = sorted(Path(f"{tmp_folder}/small").iterdir())
+    assert len(files) > 1 and all(file.name.endswith(".warc.gz") for file in files)
+    records = []
+    for file in files:
+        rest = file.read_bytes()
+        while rest:
+            member = zlib.decompressobj(31)
+            records += web_archive.warc_records(member.decompress(rest))
+            rest = member.unused_data
+    fields = {fields["WARC-Target-URI"]: fields for fields, _ in records}
+    assert len(records) == len(fields) == len({f["WARC-Record-ID"] for f in fields.values()}) == 30
+    revisits = {url for url, f in fields.items() if f["WARC-Type"] == "revisit"}
+    assert revisits == {f"http://{n}" for n in range(3, 30, 3)}
+    assert {fields[url]["WARC-Refers-To"] for url in revisits} == {fields["http://0"]["WARC-Record-ID"]}
+    with pytest.raises(FileExistsError):
+        web_archive.write_warc(web_archive.read_arc(archives), f"{tmp_folder}/small")
+    assert web_archive.convert_archives(archives.limit(0)).count() == 0
