@@ -27,9 +27,9 @@ from bookingscope.llm.token_ids import WordEncoder
 CAPACITY = 2048
 END_ID = 0
 
-# Pieces of one length are numbered in this many groups side by side, as one
-# length may hold a large share of all pieces.
-NUMBERED_IN = 64
+# Pieces of one length are numbered in groups of about this many, side by side,
+# as one length may hold a large share of all pieces.
+NUMBERED_AT_ONCE = 100_000
 
 
 def token_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
@@ -128,20 +128,23 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     and leave no gaps.  Repeated rows each get a place of their own; an empty
     table gives no rows.
     """
-    pieces = staged(
-        pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(NUMBERED_IN)).cast("int")), "pieces"
-    )
-    sizes = pieces.groupBy("length", "_group").agg(F.count(F.lit(1)).alias("n"))
-    counts = {length: n for length, n in sizes.groupBy("length").agg(F.sum("n")).collect()}
+    spark = pieces.sparkSession
+    pieces = staged(pieces, "pieces")
+    counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     places = _places(plan_sequences(counts, capacity))
 
+    groups = spark.createDataFrame([(length, 1 + n // NUMBERED_AT_ONCE) for length, n in counts.items()], "length long, _groups long")
+    grouped = pieces.join(F.broadcast(groups), "length").select(
+        *pieces.columns, F.pmod(F.xxhash64("doc_id", "piece"), "_groups").alias("_group")
+    )
+    sizes = grouped.groupBy("length", "_group").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("length", "_group", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before"))
     within = Window.partitionBy("length", "_group").orderBy("doc_id", "piece")
-    numbered = pieces.withColumn("_number", F.row_number().over(within) - 1)
-    # At most capacity * NUMBERED_IN rows.
-    numbered = numbered.join(F.broadcast(starts), ["length", "_group"])
-    numbered = numbered.select(*[c for c in pieces.columns if c != "_group"], (F.col("_number") + F.col("_before")).alias("_number"))
+    numbered = grouped.withColumn("_number", F.row_number().over(within) - 1)
+    # One row per group; Spark broadcasts them while they are few.
+    numbered = numbered.join(starts, ["length", "_group"])
+    numbered = numbered.select(*pieces.columns, (F.col("_number") + F.col("_before")).alias("_number"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = places[:, 0] << 48 | places[:, 1]
