@@ -27,9 +27,9 @@ from bookingscope.llm.token_ids import WordEncoder
 CAPACITY = 2048
 END_ID = 0
 
-# Pieces of one length are numbered in groups of about this many, side by side,
-# as one length may hold a large share of all pieces.
-NUMBERED_AT_ONCE = 100_000
+# Pieces of one length are numbered side by side in groups of about NUMBERED_AT_ONCE,
+# and in at least LEAST_GROUPS, as one length may hold a large share of all pieces.
+NUMBERED_AT_ONCE, LEAST_GROUPS = 100_000, 64
 
 
 def token_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
@@ -133,7 +133,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     places = _places(plan_sequences(counts, capacity))
 
-    groups = spark.createDataFrame([(length, 1 + n // NUMBERED_AT_ONCE) for length, n in counts.items()], "length long, _groups long")
+    groups = spark.createDataFrame([(length, max(LEAST_GROUPS, n // NUMBERED_AT_ONCE)) for length, n in counts.items()], "length long, _groups long")
     grouped = pieces.join(F.broadcast(groups), "length").select(
         *pieces.columns, F.pmod(F.xxhash64("doc_id", "piece"), "_groups").alias("_group")
     )
