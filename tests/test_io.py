@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import tracemalloc
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from bookingscope.sources.event_log import list_event_files, read_event_files, r
 from bookingscope.sources.legacy import import_legacy_export, read_export_csv
 from bookingscope.sources.raw_log import append_to_raw_log, land_requests, read_raw_log
 from bookingscope.sources.spend import read_spend_file
+from bookingscope.sources.storage import folder_entries, open_store
 from tests.fixtures import CHANNEL_MAP, GOLDEN_DOCS
 
 
@@ -31,6 +33,17 @@ def test_event_files_at_any_depth_skip_other_suffixes(spark, tmp_folder):
     assert retained_documents(log).count() == 2
 
 
+def test_a_folder_of_many_files_is_listed_in_little_memory(tmp_folder):
+    for n in range(20_000):
+        open(f"{tmp_folder}/{n}.json", "w").close()
+    store, base = open_store(tmp_folder)
+    tracemalloc.start()
+    found = sum(1 for _ in folder_entries(store, base, whole=True))
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == 20_000 and most < 500_000
+
+
 def test_event_files_feed_the_enrichment(spark, tmp_folder):
     _write(f"{tmp_folder}/events/a.json", json.dumps(GOLDEN_DOCS[0], indent=2))
     spend = spark.createDataFrame(
