@@ -17,8 +17,9 @@ similarity of at least ``min_percent`` percent.  Linked documents form groups.
 3. *Verification.*  Each set is compared in full with the first of its bucket.
    That connects nearly all members of a large group at a cost linear in its
    size.  Buckets that still hold several groups are then settled exactly: the
-   members of the smaller group are compared with all sets of the other one, in
-   blocks of bounded size.  No list of all pairs is ever made.
+   members outside a bucket's largest group are compared with all sets of that
+   group and with each other, in blocks of bounded size.  No list of all pairs
+   is ever made.
 """
 
 from __future__ import annotations
@@ -160,17 +161,28 @@ def _similar(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
 
 
 def _unsettled(met: DataFrame, groups: DataFrame) -> DataFrame:
-    """(node, other): sets to compare with all sets of another group that shares a bucket with them.
-
-    Of two groups, the one with fewer sets is compared.
-    """
+    """(bucket, node, root, largest): members of buckets with several groups that are outside the bucket's largest one."""
     sizes = groups.groupBy("root").agg(F.count(F.lit(1)).alias("n"))
     marked = met.join(groups.join(sizes, "root"), "node").select("bucket", "node", "root", "n")
-    several = marked.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    marked = marked.join(several.select("bucket"), "bucket", "left_semi")
-    others = marked.groupBy("bucket", F.col("root").alias("other")).agg(F.first("n").alias("other_n"))
-    smaller = (F.col("n") < F.col("other_n")) | ((F.col("n") == F.col("other_n")) & (F.col("root") < F.col("other")))
-    return marked.join(others, "bucket").where((F.col("root") != F.col("other")) & smaller).select("node", "other").distinct()
+    several = marked.groupBy("bucket").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.max(F.struct("n", "root"))["root"].alias("largest")
+    )
+    several = several.where("low < high").select("bucket", "largest")
+    return marked.join(several, "bucket").where("root != largest").select("bucket", "node", "root", "largest")
+
+
+def _meetings(outside: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(place, node, root) of the sets to compare, and of those that they are compared with at the same place.
+
+    A place is the largest group of a bucket, or a bucket where the sets
+    outside that group are of several groups themselves.  Should a group and a
+    bucket have the same number, a few more sets are compared.
+    """
+    several = outside.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    among = outside.join(several.select("bucket"), "bucket", "left_semi").select(F.col("bucket").alias("place"), "node", "root")
+    asked = outside.select(F.col("largest").alias("place"), "node", "root").distinct()
+    members = groups.select(F.col("root").alias("place"), "node", "root").join(asked.select("place").distinct(), "place", "left_semi")
+    return asked.unionByName(among), members.unionByName(among)
 
 
 def _own_block(blocks: str) -> Column:
@@ -181,11 +193,12 @@ def _every_block(blocks: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
 
-def _compared_in_blocks(asked: DataFrame, groups: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Links (a, b) between each set of ``asked`` (node, other) and the sets of group ``other``.
+def _compared_in_blocks(asked: DataFrame, members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Links (a, b) that connect the groups of ``asked`` with similar ones of ``members`` (both: place, node, root).
 
-    A group is dealt over blocks by the size of its sets, and so are the sets
-    compared with it.  Each task holds one block of either.
+    The sets of a place are dealt over blocks by their size.  Each task holds
+    one block of either side, and lists no link between groups that its earlier
+    links connect already.
     """
 
     def compare(key: tuple, asked: pa.Table, members: pa.Table) -> pa.Table:
@@ -194,33 +207,33 @@ def _compared_in_blocks(asked: DataFrame, groups: DataFrame, sets: DataFrame, mi
         values, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(nodes)), sizes)
         order = np.argsort(values, kind="stable")
         values, owner = values[order], owner[order]
+        asked_root, root = np.array(asked.column("root")), np.array(members.column("root"))
         links = []
-        for node, shingles in zip(asked.column("a").to_pylist(), asked.column("asked_set").combine_chunks(), strict=True):
+        for n, (node, shingles) in enumerate(zip(asked.column("node").to_pylist(), asked.column("shingles").combine_chunks(), strict=True)):
             shingles = shingles.values.to_numpy()
             first, last = np.searchsorted(values, shingles), np.searchsorted(values, shingles, "right")
             reach = last - first
             at = np.repeat(first - np.cumsum(reach) + reach, reach) + np.arange(reach.sum())
             common = np.bincount(owner[at], minlength=len(nodes))
-            near = 100 * common >= min_percent * (sizes + len(shingles) - common)
-            links += [(node, other) for other in nodes[near].tolist()]
+            near = np.flatnonzero(100 * common >= min_percent * (sizes + len(shingles) - common))
+            found, which = np.unique(root[near], return_index=True)
+            for other, b in zip(found, nodes[near[which]].tolist(), strict=True):
+                if other != asked_root[n]:
+                    links.append((node, b))
+                    root[root == other] = asked_root[n]
+                    asked_root[asked_root == other] = asked_root[n]
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     weighed = sets.withColumn("weight", F.size("shingles"))
     blocks = F.ceil(F.sum("weight") / BLOCK_SHINGLES).cast("int")
-    members = groups.select("node", F.col("root").alias("other")).join(asked.select("other").distinct(), "other", "left_semi").join(weighed, "node")
-    asked = asked.join(weighed, "node")
-    member_blocks = members.groupBy("other").agg(blocks.alias("blocks"))
-    asked_blocks = asked.groupBy("other").agg(blocks.alias("asked_blocks"))
-    dealt = member_blocks.join(asked_blocks, "other")
-    asked = asked.join(dealt, "other").select(
-        F.col("other").alias("other"),
-        F.col("node").alias("a"),
-        F.col("shingles").alias("asked_set"),
-        _own_block("asked_blocks").alias("x"),
-        _every_block("blocks").alias("y"),
-    )
-    members = members.join(dealt, "other").select("other", "node", "shingles", _own_block("blocks").alias("y"), _every_block("asked_blocks").alias("x"))
-    return asked.groupBy("other", "x", "y").cogroup(members.groupBy("other", "x", "y")).applyInArrow(compare, "a long, b long")
+    members, asked = members.join(weighed, "node"), asked.join(weighed, "node")
+    member_blocks = members.groupBy("place").agg(blocks.alias("blocks"))
+    asked_blocks = asked.groupBy("place").agg(blocks.alias("asked_blocks"))
+    dealt = member_blocks.join(asked_blocks, "place")
+    columns = [F.col(name).alias(name) for name in ("place", "node", "root", "shingles")]  # either side gets columns of its own
+    asked = asked.join(dealt, "place").select(*columns, _own_block("asked_blocks").alias("x"), _every_block("blocks").alias("y"))
+    members = members.join(dealt, "place").select(*columns, _own_block("blocks").alias("y"), _every_block("asked_blocks").alias("x"))
+    return asked.groupBy("place", "x", "y").cogroup(members.groupBy("place", "x", "y")).applyInArrow(compare, "a long, b long")
 
 
 def near_duplicate_groups(
@@ -261,8 +274,8 @@ def near_duplicate_groups(
     groups = met.select("node").distinct().join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
     groups = staged(groups, "first-groups")
 
-    asked = staged(_unsettled(met, groups), "unsettled-sets")
-    more = _compared_in_blocks(asked, groups, sets, min_percent)
+    outside = staged(_unsettled(met, groups), "unsettled-sets")
+    more = _compared_in_blocks(*_meetings(outside, groups), sets, min_percent)
     merged = staged(connected_components(links.unionByName(more)), "near-duplicate-groups")
     labels = first.join(merged, "node", "left").select("shape", F.coalesce("root", "node").alias("component_id"))
     found = profiles.join(labels, "shape", "left")

@@ -82,6 +82,16 @@ def test_groups_are_settled_in_several_blocks(spark, monkeypatch):
     assert [found[n] for n in range(len(TEXTS))] == roots
 
 
+def test_comparisons_grow_with_the_members_of_a_bucket(spark):
+    sets = 300  # in one bucket, each a group of its own
+    groups = spark.range(sets).selectExpr("id as node", "id as root")
+    met = groups.selectExpr("7000L as bucket", "0L as pivot", "node")
+    outside = minhash_dedup._unsettled(met, groups)
+    assert outside.count() == sets - 1
+    asked, members = minhash_dedup._meetings(outside, groups)
+    assert asked.count() == 2 * (sets - 1) and members.count() == sets
+
+
 def test_dropping_keeps_rows_without_an_id_and_other_columns(spark):
     text = " ".join(BASE)
     rows = [(4, text, "a"), (4, text, "a"), (2, text + " end", "b"), (None, text, "c"), (7, None, "d"), (9, "", "e")]
