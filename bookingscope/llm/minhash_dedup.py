@@ -207,7 +207,8 @@ def _compared_in_blocks(asked: DataFrame, members: DataFrame, sets: DataFrame, m
         values, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(nodes)), sizes)
         order = np.argsort(values, kind="stable")
         values, owner = values[order], owner[order]
-        asked_root, root = np.array(asked.column("root")), np.array(members.column("root"))
+        # Copies, as both change below and Arrow's own memory is read-only.
+        asked_root, root = asked.column("root").to_numpy().copy(), members.column("root").to_numpy().copy()
         links = []
         for n, (node, shingles) in enumerate(zip(asked.column("node").to_pylist(), asked.column("shingles").combine_chunks(), strict=True)):
             shingles = shingles.values.to_numpy()

@@ -92,6 +92,14 @@ def test_comparisons_grow_with_the_members_of_a_bucket(spark):
     assert asked.count() == 2 * (sets - 1) and members.count() == sets
 
 
+def test_similar_sets_of_one_place_join_their_groups(spark):
+    sets = spark.createDataFrame([(node, list(range(node, 100))) for node in range(1, 5)], "node long, shingles array<long>")
+    placed = sets.selectExpr("7000L as place", "node", "node as root")
+    links = minhash_dedup._compared_in_blocks(placed.where("node > 2"), placed.where("node < 3"), sets, 80).collect()
+    assert len(links) == 3  # no link between groups that earlier ones connect
+    assert {node for link in links for node in link} == {1, 2, 3, 4}
+
+
 def test_dropping_keeps_rows_without_an_id_and_other_columns(spark):
     text = " ".join(BASE)
     rows = [(4, text, "a"), (4, text, "a"), (2, text + " end", "b"), (None, text, "c"), (7, None, "d"), (9, "", "e")]
