@@ -7,10 +7,13 @@ NumPy operations over all blocks.
 
 Three models predict each id.  Order 2 and order 1 guess the id that last
 followed the same two ids, or the same one.  Order 0 knows how often each id
-occurs in the frame; these frequencies stand at its start.  How often guesses
-as well confirmed as the present ones were right, counted for both orders and
-added up, gives the probability that order 2 is right, that order 1 is right,
-or that neither is.  In the last case order 0 codes the id.
+occurs in the frame.  How often in a row both guesses were right before gives
+the probability that order 2 is right, that order 1 is right, or that neither
+is.  In the last case order 0 codes the id.  These probabilities are counted
+over the whole frame and stand at its start, with the frequencies of order 0.
+
+Values of all blocks for one slot or place lie side by side in memory: blocks
+often need the same ones at the same time, which then are in the cache.
 """
 
 from __future__ import annotations
@@ -30,17 +33,17 @@ ID_SLOTS = 1 << ID_BITS
 # What codes an id: the guess of order 2, the guess of order 1, or order 0.
 SECOND, FIRST, NEITHER = range(3)
 
-# One number holds how often each of the three was right, in COUNT_BITS bits each.
-COUNT_BITS = np.uint64(21)
-COUNTED = np.uint64(1) << COUNT_BITS * np.arange(3, dtype=np.uint64)
-ONE_COUNT = COUNTED[1] - np.uint64(1)
+# The probabilities of the three add up to 2**ODDS_BITS.  They depend on how often in a row, up to 3 times, each guess was right.
+ODDS_BITS = 12
+SITUATIONS = 16
 
-LEAST_RANGE = np.uint64(1 << 32)
+INTERVAL_BITS = np.uint64(ODDS_BITS + ID_BITS)
 HALF = np.uint64(32)
 LOW_HALF = np.uint64((1 << 32) - 1)
+WHOLE = (1 << 64) - 1
 NOTHING, ONE = np.uint64(0), np.uint64(1)
 
-MAGIC = b"IDR2"
+MAGIC = b"IDR3"
 FRAME_HEAD, BLOCK_HEAD = "<4sIII", "<III"  # magic, blocks, ids, bytes of frequencies; then per block: ids, words, checksum
 
 
@@ -53,7 +56,7 @@ class Frequencies:
         self.width[known] = slots
         self.start = np.zeros(ID_SLOTS, np.uint64)
         self.start[known] = np.cumsum(slots) - slots
-        self.id_at = np.zeros(ID_SLOTS, np.int64)
+        self.id_at = np.full(ID_SLOTS, known[-1], np.int32)
         self.id_at[: slots.sum()] = np.repeat(known, slots)
 
     @classmethod
@@ -73,82 +76,61 @@ class Frequencies:
         return cls(np.cumsum(steps), slots)
 
 
-class Model:
+class Odds:
+    """Where SECOND, FIRST and NEITHER lie among 2**INTERVAL_BITS values, in each situation."""
+
+    def __init__(self, shares: np.ndarray) -> None:
+        self.shares = shares
+        second, first = shares.astype(np.uint64).T
+        self.first, self.neither = second << np.uint64(ID_BITS), (second + first) << np.uint64(ID_BITS)
+        self.unit = np.uint64(1 << ODDS_BITS) - second - first  # values for each slot of order 0
+        self.start = np.stack([np.zeros_like(first), self.first, self.neither], 1).ravel()
+        self.width = np.stack([self.first, self.neither - self.first, self.unit], 1).ravel()
+
+    @classmethod
+    def of(cls, counts: np.ndarray) -> Odds:
+        """From how often each of the three was right; each keeps a share, if only a small one."""
+        total = np.maximum(counts.sum(axis=1, keepdims=True), 1)
+        return cls((1 + counts * ((1 << ODDS_BITS) - 3) // total)[:, :NEITHER].astype("<u2"))
+
+
+class Guesses:
     """Orders 1 and 2 for the next id of each block; encoder and decoder keep the same ones."""
 
     def __init__(self, blocks: int) -> None:
-        self.slot_base = np.arange(blocks) * SLOTS
-        self.context_base = np.arange(blocks) * 4
+        self.blocks, self.block = blocks, np.arange(blocks)
         self.last = self.second = np.zeros(blocks, np.int64)
         # id * 4 + how often in a row it was seen there, at most 3; 0 where nothing was seen.
-        self.guess1, self.guess2 = np.zeros((2, blocks * SLOTS), np.int32)
-        self.counts1, self.counts2 = np.full((2, blocks * 4), COUNTED.sum())
+        self.seen1, self.seen2 = np.zeros((2, SLOTS * blocks), np.int32)
 
-    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Set both guesses; return where FIRST and NEITHER start, and the total, in each block's odds."""
+    def guess(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What orders 1 and 2 saw last in the present context (as stored), and the situation."""
         one = self.last * 0x9E3779B1
-        self.at1 = (one >> 13 & SLOTS - 1) + self.slot_base
-        self.at2 = ((one + self.second) * 0x85EBCA6B >> 13 & SLOTS - 1) + self.slot_base
-        self.found1, self.found2 = self.guess1[self.at1], self.guess2[self.at2]
-        self.row1, self.row2 = (self.found1 & 3) + self.context_base, (self.found2 & 3) + self.context_base
-        self.seen1, self.seen2 = self.counts1[self.row1], self.counts2[self.row2]
-        odds = self.seen1 + self.seen2
-        first = odds & ONE_COUNT
-        neither = first + (odds >> COUNT_BITS & ONE_COUNT)
-        return first, neither, neither + (odds >> COUNT_BITS * np.uint64(2))
-
-    def learn(self, ids: np.ndarray, symbol: np.ndarray) -> None:
-        """Take in the ids just coded and what coded each."""
-        counted = COUNTED[symbol]
-        self.counts1[self.row1] = self.seen1 + counted
-        self.counts2[self.row2] = self.seen2 + counted
-        fresh = ids * 4 + 1
-        self.guess1[self.at1] = np.where(self.found1 >> 2 == ids, np.minimum(self.found1 + 1, fresh + 2), fresh)
-        self.guess2[self.at2] = np.where(self.found2 >> 2 == ids, np.minimum(self.found2 + 1, fresh + 2), fresh)
+        self.at1 = (one >> 13 & SLOTS - 1) * self.blocks + self.block
+        self.at2 = ((one + self.second) * 0x85EBCA6B >> 13 & SLOTS - 1) * self.blocks + self.block
+        self.found1, self.found2 = self.seen1.take(self.at1), self.seen2.take(self.at2)
+        return self.found1, self.found2, (self.found1 & 3) * 4 + (self.found2 & 3)
+
+    def learn(self, ids: np.ndarray) -> None:
+        """Take in the ids just coded."""
+        fresh = (ids * 4 + 1).astype(np.int32)
+        most = fresh + 2
+        self.seen1[self.at1] = np.where(self.found1 ^ fresh < 4, np.minimum(self.found1 + 1, most), fresh)
+        self.seen2[self.at2] = np.where(self.found2 ^ fresh < 4, np.minimum(self.found2 + 1, most), fresh)
         self.second, self.last = self.last, ids
 
 
-class Ranges:
-    """The interval of each block; subclasses write or read its words."""
-
-    def __init__(self, words: np.ndarray) -> None:
-        self.words = words
-        self.low = np.zeros(len(words), np.uint64)
-        self.range = np.full(len(words), (1 << 64) - 1, np.uint64)
-        self.at = np.zeros(len(words), np.int64)
-
-    def settle(self, low: np.ndarray, size: np.ndarray) -> None:
-        """Take over the new intervals, and move on by 32 bits where the upper ones are settled."""
-        settled = (low ^ (low + size - ONE)) <= LOW_HALF
-        # A small interval that spans two upper halves is cut at the border between them.
-        small = np.flatnonzero(~settled & (size < LEAST_RANGE))
-        if len(small):
-            size[small] = LOW_HALF - (low[small] & LOW_HALF) + ONE
-            settled[small] = True
-        moved = np.flatnonzero(settled)
-        self.shift(moved, low[moved])
-        self.at[moved] += 1
-        low[moved] <<= HALF
-        size[moved] = (size[moved] << HALF) - ONE
-        self.low, self.range = low, size
-
-    def shift(self, moved: np.ndarray, low: np.ndarray) -> None:
-        raise NotImplementedError
-
-
-class Written(Ranges):
-    def shift(self, moved: np.ndarray, low: np.ndarray) -> None:
-        self.words[moved, self.at[moved]] = low >> HALF
-
-
-class Read(Ranges):
-    def __init__(self, words: np.ndarray) -> None:
-        super().__init__(words)
-        self.code = words[:, 0].astype(np.uint64) << HALF | words[:, 1]
-        self.at += 2
-
-    def shift(self, moved: np.ndarray, low: np.ndarray) -> None:
-        self.code[moved] = self.code[moved] << HALF | self.words[moved, self.at[moved]]
+def _cases(steps: np.ndarray) -> tuple[np.ndarray, Odds]:
+    """Situation * 3 + what codes the id, for each id, and the odds of the frame."""
+    guesses = Guesses(steps.shape[1])
+    cases, counts = np.empty(steps.shape, np.int64), np.zeros(SITUATIONS * 3, np.int64)
+    for ids, case in zip(steps, cases, strict=True):
+        found1, found2, situation = guesses.guess()
+        right2, right1 = found2 >> 2 == ids, found1 >> 2 == ids
+        case[:] = situation * 3 + NEITHER - np.where(right2, np.int32(NEITHER - SECOND), right1)
+        counts += np.bincount(case, minlength=len(counts))
+        guesses.learn(ids)
+    return cases, Odds.of(counts.reshape(SITUATIONS, 3))
 
 
 def encode_frame(ids: np.ndarray) -> bytes:
@@ -162,29 +144,43 @@ def encode_frame(ids: np.ndarray) -> bytes:
     # The last block is filled up with an id that has slots.
     padded = np.full(blocks * BLOCK_IDS, ids[-1], np.int64)
     padded[: len(ids)] = ids
+    steps = np.ascontiguousarray(padded.reshape(blocks, BLOCK_IDS).T)
     order0 = Frequencies.of(ids)
-    model, ranges = Model(blocks), Written(np.zeros((blocks, BLOCK_IDS + 2), np.uint32))
-    for now in np.ascontiguousarray(padded.reshape(blocks, BLOCK_IDS).T):
-        first, neither, total = model.predict()
-        symbol = np.where(now == model.found2 >> 2, SECOND, np.where(now == model.found1 >> 2, FIRST, NEITHER))
-        part = ranges.range // total
-        start = np.where(symbol == SECOND, NOTHING, np.where(symbol == FIRST, first, neither))
-        end = np.where(symbol == SECOND, first, np.where(symbol == FIRST, neither, total))
-        low, size = ranges.low + start * part, (end - start) * part
-        coded = np.flatnonzero(symbol == NEITHER)
-        unit, ids0 = size[coded] >> np.uint64(ID_BITS), now[coded]
-        low[coded] += order0.start[ids0] * unit
-        size[coded] = order0.width[ids0] * unit
-        ranges.settle(low, size)
-        model.learn(now, symbol)
+    cases, odds = _cases(steps)
+    by_order0 = np.arange(SITUATIONS * 3) % 3 == NEITHER
+    low, size = np.zeros(blocks, np.uint64), np.full(blocks, WHOLE, np.uint64)
+    words, at = np.zeros((BLOCK_IDS + 2) * blocks, np.uint64), np.arange(blocks)
+    for now, case in zip(steps, cases, strict=True):
+        start, width = odds.start.take(case), odds.width.take(case)
+        coded = np.flatnonzero(by_order0.take(case))
+        ids0, unit = now.take(coded), width.take(coded)
+        start[coded] += order0.start.take(ids0) * unit
+        width[coded] = order0.width.take(ids0) * unit
+        size >>= INTERVAL_BITS
+        start *= size
+        size *= width
+        low += start
+        carried = np.flatnonzero(low < start)
+        words[at.take(carried) - blocks] += ONE
+        moved = np.flatnonzero(size <= LOW_HALF)
+        settled, place = low.take(moved), at.take(moved)
+        words[place] = settled >> HALF
+        at[moved] = place + blocks
+        low[moved] = settled << HALF
+        size[moved] <<= HALF
+    words[at], words[at + blocks] = low >> HALF, low & LOW_HALF
+    while len(over := np.flatnonzero(words > LOW_HALF)):  # carry into the words before
+        words[over] &= LOW_HALF
+        words[over - blocks] += ONE
+    by_block = np.ascontiguousarray(words.reshape(-1, blocks).T, "<u4")
     heads, bodies = [], []
-    for block, at in enumerate(ranges.at.tolist()):
-        ranges.words[block, at : at + 2] = ranges.low[block] >> HALF, ranges.low[block] & LOW_HALF
+    for block, length in enumerate((at // blocks + 2).tolist()):
         part = ids[block * BLOCK_IDS : (block + 1) * BLOCK_IDS]
-        heads.append(struct.pack(BLOCK_HEAD, len(part), at + 2, zlib.crc32(part.tobytes())))
-        bodies.append(ranges.words[block, : at + 2].astype("<u4").tobytes())
+        heads.append(struct.pack(BLOCK_HEAD, len(part), length, zlib.crc32(part.tobytes())))
+        bodies.append(by_block[block, :length].tobytes())
     frequencies = order0.to_bytes()
-    return b"".join([struct.pack(FRAME_HEAD, MAGIC, blocks, len(ids), len(frequencies)), frequencies, *heads, *bodies])
+    head = struct.pack(FRAME_HEAD, MAGIC, blocks, len(ids), len(frequencies))
+    return b"".join([head, odds.shares.tobytes(), frequencies, *heads, *bodies])
 
 
 def decode_frame(frame: bytes) -> np.ndarray:
@@ -195,38 +191,47 @@ def decode_frame(frame: bytes) -> np.ndarray:
     if not blocks:
         return np.zeros(0, "<u4")
     head = struct.calcsize(FRAME_HEAD)
+    odds = Odds(np.frombuffer(frame, "<u2", SITUATIONS * 2, head).reshape(SITUATIONS, 2))
+    head += odds.shares.nbytes
     order0 = Frequencies.from_bytes(frame[head : head + stored])
     head += stored
     heads = np.frombuffer(frame, "<u4", 3 * blocks, head).reshape(blocks, 3)
     body = np.frombuffer(frame, "<u4", -1, head + struct.calcsize(BLOCK_HEAD) * blocks)
-    words = np.zeros((blocks, BLOCK_IDS + 4), np.uint32)
+    by_block = np.zeros((blocks, BLOCK_IDS + 4), np.uint32)
     end = 0
     for block, length in enumerate(heads[:, 1].tolist()):
-        words[block, :length] = body[end : end + length]
+        by_block[block, :length] = body[end : end + length]
         end += length
-    model, ranges = Model(blocks), Read(words)
-    steps = np.zeros((BLOCK_IDS, blocks), np.int64)
-    for n in range(BLOCK_IDS):
-        first, neither, total = model.predict()
-        part = ranges.range // total
-        inside = ranges.code - ranges.low
-        first_at, neither_at = first * part, neither * part
-        is_second, is_neither = inside < first_at, inside >= neither_at
-        symbol = np.where(is_second, SECOND, np.where(is_neither, NEITHER, FIRST))
-        now = np.where(is_second, model.found2 >> 2, model.found1 >> 2).astype(np.int64)
-        start = np.where(is_second, NOTHING, np.where(is_neither, neither_at, first_at))
-        end = np.where(is_second, first_at, np.where(is_neither, total * part, neither_at))
-        low, size = ranges.low + start, end - start
-        coded = np.flatnonzero(is_neither)
-        unit = size[coded] >> np.uint64(ID_BITS)
-        slot = np.minimum((inside[coded] - neither_at[coded]) // unit, np.uint64(ID_SLOTS - 1))
-        ids0 = order0.id_at[slot.astype(np.int64)]
+    words, at = by_block.T.ravel(), np.arange(blocks) + 2 * blocks
+    # ``code`` is how far the stored number lies above the start of the present interval.
+    code = words[:blocks].astype(np.uint64) << HALF | words[blocks : 2 * blocks]
+    size = np.full(blocks, WHOLE, np.uint64)
+    guesses, steps = Guesses(blocks), np.empty((BLOCK_IDS, blocks), np.int64)
+    for now in steps:
+        found1, found2, situation = guesses.guess()
+        first, neither = odds.first.take(situation), odds.neither.take(situation)
+        size >>= INTERVAL_BITS
+        value = code // size
+        is_second = value < first
+        now[:] = np.where(is_second, found2, found1) >> 2
+        start = np.where(is_second, NOTHING, first)
+        width = np.where(is_second, first, neither - first)
+        coded = np.flatnonzero(value >= neither)
+        unit, begin = odds.unit.take(situation.take(coded)), neither.take(coded)
+        slot = (value.take(coded) - begin) // unit
+        ids0 = order0.id_at.take(slot.astype(np.int64), mode="clip")
         now[coded] = ids0
-        low[coded] += order0.start[ids0] * unit
-        size[coded] = order0.width[ids0] * unit
-        ranges.settle(low, size)
-        model.learn(now, symbol)
-        steps[n] = now
+        start[coded] = begin + order0.start.take(ids0) * unit
+        width[coded] = order0.width.take(ids0) * unit
+        start *= size
+        code -= start
+        size *= width
+        moved = np.flatnonzero(size <= LOW_HALF)
+        place = at.take(moved)
+        code[moved] = code.take(moved) << HALF | words.take(place)
+        at[moved] = place + blocks
+        size[moved] <<= HALF
+        guesses.learn(now)
     ids = steps.T.reshape(-1)[:total_ids].astype("<u4")
     for block, (n, _, checksum) in enumerate(heads.tolist()):
         if zlib.crc32(ids[block * BLOCK_IDS : block * BLOCK_IDS + n].tobytes()) != checksum:

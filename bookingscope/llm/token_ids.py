@@ -11,9 +11,10 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from functools import lru_cache
 from itertools import chain
 
-# Words remembered per task; beyond it the memory is cleared and filled anew.
+# Words that an encoder remembers; beyond it the memory is cleared and filled anew.
 REMEMBERED_WORDS = 800_000
 
 # How a byte-level tokenizer without a pattern of its own splits a text.
@@ -138,3 +139,9 @@ class WordEncoder:
         if NO_BOUNDARY in ids:  # white space beside a space is split as one run
             return self._whole(text)
         return start + b"".join(ids)
+
+
+@lru_cache(maxsize=1)
+def kept_encoder(definition: str) -> WordEncoder:
+    """The encoder of this Python worker; later tasks find the words of earlier ones in its memory."""
+    return WordEncoder(definition)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from bookingscope.llm.range_coder import decode_frame, encode_frame
 from bookingscope.llm.staging import small_batches
-from bookingscope.llm.token_ids import WordEncoder
+from bookingscope.llm.token_ids import kept_encoder
 from bookingscope.session import fresh_dir
 
 END_ID = 0
@@ -38,7 +38,7 @@ def write_tokens(docs: DataFrame, definition: str, path: str, end_id: int = END_
     """
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(definition), np.array([end_id], "<u4").tobytes()
+        encoder, end = kept_encoder(definition), np.array([end_id], "<u4").tobytes()
         shard, segment, held = TaskContext.get().partitionId(), 0, 0
         doc_ids: list[int] = []
         parts: list[bytes] = []

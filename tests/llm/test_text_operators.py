@@ -25,7 +25,7 @@ from bookingscope.llm import (
     token_store,
     web_archive,
 )
-from bookingscope.llm.token_ids import BYTE_LEVEL_PATTERN, WordEncoder, tokenizer_file
+from bookingscope.llm.token_ids import BYTE_LEVEL_PATTERN, WordEncoder, kept_encoder, tokenizer_file
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 RANDOM = random.Random(7)
@@ -256,6 +256,17 @@ def test_range_coder_notices_damage():
         range_coder.encode_frame(np.array([1 << 18]))
 
 
+def test_range_coder_predicts_from_the_ids_before():
+    ids = np.tile(np.random.default_rng(5).integers(0, 50_000, 64), 640)
+    assert len(range_coder.encode_frame(ids)) < len(ids) / 8  # one bit an id, though all 64 are equally frequent
+
+
+def test_words_stay_known_to_later_tasks_of_a_worker():
+    definition = tokenizer_file("byte_bpe_50k.json")
+    kept_encoder(definition).encode("some words")
+    assert "words" in kept_encoder(definition).words
+
+
 def test_token_files_hold_documents_in_order(spark, docs, no_docs, tmp_folder):
     definition = tokenizer_file("byte_bpe_50k.json")
     token_store.write_tokens(docs, definition, f"{tmp_folder}/tokens")
