@@ -11,11 +11,15 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from collections.abc import Callable
+from codecs import charmap_decode
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count
+from operator import attrgetter
+from weakref import proxy
 
 # Words that an encoder remembers; beyond it the memory is cleared and filled anew.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 1_200_000
 
 # How a byte-level tokenizer without a pattern of its own splits a text.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,15 +37,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-def byte_letters() -> dict[int, int]:
-    """The letter that stands for each byte in a byte-level vocabulary.
+def byte_letters() -> str:
+    """The 256 letters that stand for the bytes in a byte-level vocabulary.
 
     Printable Latin-1 characters stand for themselves; the other bytes take
     the code points from 256 on, in order.
     """
     printable = set(chain(range(33, 127), range(161, 173), range(174, 256)))
-    others = [byte for byte in range(256) if byte not in printable]
-    return {byte: 256 + n for n, byte in enumerate(others)}
+    others = count(256)
+    return "".join(chr(byte if byte in printable else next(others)) for byte in range(256))
 
 
 def split_pattern(definition: str) -> str:
@@ -52,8 +56,23 @@ def split_pattern(definition: str) -> str:
             return step["pattern"]["Regex"]
     return BYTE_LEVEL_PATTERN
 
-# In place of a word's ids: the space after this word is no boundary.  No ids are one byte long.
-NO_BOUNDARY = b"-"
+
+class NoBoundary(Exception):
+    """The space after a word is no boundary, as white space beside a space is split as one run."""
+
+
+class Remembered(dict[str, bytes]):
+    """Ids by word or piece; those of a new one are found once."""
+
+    def __init__(self, find: Callable[[str], bytes]) -> None:
+        self.find = find
+
+    def __missing__(self, text: str) -> bytes:
+        found = self[text] = self.find(text)
+        return found
+
+
+ID_OF = attrgetter("id")
 
 
 class WordEncoder:
@@ -73,27 +92,19 @@ class WordEncoder:
         self.merge = self.tokenizer.model.tokenize
         self.pieces_of = regex.compile(split_pattern(definition)).findall
         self.letters = byte_letters()
-        self.space = chr(self.letters[32])
         self.lead = " " if self.pieces_of(" a") == [" a"] else ""  # whether a piece keeps the space before it
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        encoder = proxy(self)  # so that the memory goes with the encoder
+        self.pieces = Remembered(lambda piece: encoder._merged(piece))
+        self.words = Remembered(lambda word: encoder._word(word))
+        self.line_ends = Remembered(lambda line_ends: encoder._line_ends(line_ends))
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _merged(self, piece: str) -> bytes:
         """Ids of one piece, merged by the library."""
-        if piece.isascii() and piece.isprintable():
-            letters = piece.replace(" ", self.space)
-        else:
-            letters = piece.encode().decode("latin-1").translate(self.letters)
-        return array("I", [token.id for token in self.merge(letters)]).tobytes()
-
-    def _piece(self, piece: str) -> bytes:
-        found = self.pieces.get(piece)
-        if found is None:
-            found = self.pieces[piece] = self._merged(piece)
-        return found
+        letters, _ = charmap_decode(piece.encode(), "strict", self.letters)
+        return array("I", map(ID_OF, self.merge(letters))).tobytes()
 
     def _word(self, word: str) -> bytes:
         """Ids of the word after a space."""
@@ -103,42 +114,50 @@ class WordEncoder:
             if word.isascii() or (max(word) <= LAST_LATIN and letters.isalpha()):
                 return self._merged(self.lead + letters)
         elif not word or word[-1].isspace():
-            return NO_BOUNDARY
+            raise NoBoundary
         elif word[-1] in ",." and word[:-1].isalpha() and word[-2:-1].lower().isalpha():
             # The mark is a piece of its own.
-            bare = self.words.get(word[:-1])
-            if bare is None:
-                bare = self.words[word[:-1]] = self._word(word[:-1])
-            return bare + self._piece(word[-1])
-        text = " " + word
-        if max(word) > LAST_LATIN or not (word.isprintable() or INFORMATION_SEPARATORS.isdisjoint(word)):
+            return self.words[word[:-1]] + self.pieces[word[-1]]
+        elif (end := word.find("\n")) > 0 and not word[end - 1].isspace():
+            # The last word of a line, line ends, and the first word of another line.
+            start = word[end:].lstrip("\n")
+            if not start[0].isspace():
+                return self.words[word[:end]] + self.line_ends[word[end : len(word) - len(start)]] + self._text(start)
+        return self._text(" " + word)
+
+    def _line_ends(self, line_ends: str) -> bytes:
+        """Ids of line ends between two words."""
+        return b"".join(map(self.pieces.__getitem__, self.pieces_of(line_ends + "a")[:-1]))
+
+    def _text(self, text: str) -> bytes:
+        """Ids of a short text, piece by piece where it has Latin letters only."""
+        if text.isascii() and text.isalpha():
+            return self.pieces[text if self.tokenizer.normalizer is None else text.lower()]
+        if max(text) > LAST_LATIN or not (text.isprintable() or INFORMATION_SEPARATORS.isdisjoint(text)):
             return self._whole(text)
         if self.tokenizer.normalizer:
             text = text.lower() if text.isascii() else self.tokenizer.normalizer.normalize_str(text)
-        return b"".join(map(self._piece, self.pieces_of(text)))
+        return b"".join(map(self.pieces.__getitem__, self.pieces_of(text)))
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text; a null text has none."""
-        text = text or ""
+        if not text:
+            return b""
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words.clear()
+            self.pieces.clear()
+            self.line_ends.clear()
         words = text.split(" ")
         start = b""
         if self.lead:  # the first word has no space before it
             first = words.pop(0)
-            start = self._whole(first)
-            if words and (not first or first[-1].isspace()):
+            if not first or first[-1].isspace():
                 return self._whole(text)
-        ids = list(map(self.words.get, words))
-        if None in ids:
-            if len(self.words) > REMEMBERED_WORDS:
-                self.words.clear()
-                self.pieces.clear()
-            for at, known in enumerate(ids):
-                if known is None:
-                    word = words[at]
-                    ids[at] = self.words[word] = self._word(word)
-        if NO_BOUNDARY in ids:  # white space beside a space is split as one run
+            start = self._text(first)
+        try:
+            return start + b"".join(map(self.words.__getitem__, words))
+        except NoBoundary:
             return self._whole(text)
-        return start + b"".join(ids)
 
 
 @lru_cache(maxsize=1)

@@ -261,6 +261,27 @@ def test_range_coder_predicts_from_the_ids_before():
     assert len(range_coder.encode_frame(ids)) < len(ids) / 8  # one bit an id, though all 64 are equally frequent
 
 
+def test_every_block_of_a_frame_knows_what_follows_an_id():
+    ids = np.tile(np.random.default_rng(6).permutation(50_000)[:1000], 200)
+    frame = range_coder.encode_frame(ids)
+    assert len(frame) < len(ids) / 8  # each id occurs at most twice in a block, too rarely to learn it there
+    assert range_coder.decode_frame(frame).tolist() == ids.tolist()
+
+
+def test_range_coder_notices_a_damaged_head():
+    frame = bytearray(range_coder.encode_frame(np.arange(3000)))
+    frame[40] ^= 1
+    with pytest.raises(ValueError, match="damaged"):
+        range_coder.decode_frame(bytes(frame))
+
+
+def test_words_around_a_line_end_are_known_one_by_one():
+    encoder = WordEncoder(tokenizer_file("byte_bpe_50k.json"))
+    text = "the first line.\n\nAnother, longer\none"
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text).ids
+    assert {"line", "longer"} <= encoder.words.keys()
+
+
 def test_words_stay_known_to_later_tasks_of_a_worker():
     definition = tokenizer_file("byte_bpe_50k.json")
     kept_encoder(definition).encode("some words")
